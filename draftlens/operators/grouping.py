@@ -52,8 +52,9 @@ def subset_aggregate(
 
     name = None
     keep = None
+    gid_col = F.col("_gid")
     for s in subsets:
-        is_set = gid == F.lit(gid_of(s))
+        is_set = gid_col == F.lit(gid_of(s))
         label = F.lit(names.get(s, "_".join(s)))
         name = F.when(is_set, label) if name is None else name.when(is_set, label)
         present = F.lit(True)
