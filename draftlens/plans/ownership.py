@@ -58,11 +58,12 @@ def owned_history(data: LeagueData) -> DataFrame:
     return data.derived("owned_history", build)
 
 
-_TOTALS = [
-    F.count(F.lit(1)).alias("matches"),
-    F.sum("total_points").cast("long").alias("total_points"),
-    F.sum("minutes").cast("long").alias("minutes"),
-]
+def _totals() -> list:
+    return [
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("total_points").cast("long").alias("total_points"),
+        F.sum("minutes").cast("long").alias("minutes"),
+    ]
 _GROUPINGS = {("manager",): "manager", ("event",): "event", ("manager", "event"): "manager_event"}
 
 
@@ -81,7 +82,7 @@ def squad_totals(data: LeagueData) -> DataFrame:
         F.explode(F.array(F.lit("all"), F.when(F.col("started"), "started").otherwise("bench"))),
     )
     by_owner = subset_aggregate(
-        tagged, ["manager", "event"], _TOTALS, scope=["row_set", "league_id"],
+        tagged, ["manager", "event"], _totals(), scope=["row_set", "league_id"],
         subsets=list(_GROUPINGS), names=_GROUPINGS,
     ).where(~((F.col("row_set") == "all") & (F.col("grouping") == "event")))
 

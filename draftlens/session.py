@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables, archives and streaming checkpoints go below it, so they
-    survive the loss of any executor. The folder must be reachable by every
-    node; a machine-local temporary folder would not be.
+    survive the loss of any executor. On a cluster the setting is required:
+    the folder must be reachable by every node, which a machine-local
+    temporary folder is not. Only in local mode, where driver and executors
+    share one machine, is a scratch folder chosen when the setting is unset.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"

@@ -56,6 +56,10 @@ class LeagueData:
             self._derived[key] = build()
         return self._derived[key]
 
+    def use(self, key, frame: DataFrame) -> None:
+        """Use ``frame`` for ``key`` from now on (for instance a written copy)."""
+        self._derived[key] = frame
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
