@@ -123,64 +123,67 @@ def grouped_statistics(
 ) -> DataFrame:
     """sum, max, min, count, mean, median, mode, nunique and std of ``value``.
 
-    Computed per grouping set of ``keys`` (within ``scope``), over non-null
-    values. Moments come from one grouping-sets aggregation. Median, mode
-    and distinct count come from a second one that counts rows per distinct
-    value, so no group's values are ever held together in one task.
+    Computed per grouping set of ``keys`` (within ``scope``) over non-null
+    values, all from one grouping-sets aggregation that counts rows per
+    distinct value: the input is read once, partial aggregation shrinks
+    every group before the shuffle, and no group's rows are ever held
+    together. Windows over each group's (small) table of distinct values
+    give the running counts for the median and the mean for a two-pass
+    sample variance; a group whose values are all null keeps a row with
+    sum 0, count 0 and null statistics.
     """
     scope = list(scope)
     keys = list(keys)
-    moments = subset_aggregate(
-        long,
-        keys,
-        [
-            F.coalesce(F.sum(value), F.lit(0.0)).alias("sum"),
-            F.max(value).alias("max"),
-            F.min(value).alias("min"),
-            F.count(value).alias("count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-        ],
-        scope=scope,
-        subsets=subsets,
-        names=names,
+    marked = long.select(
+        *scope, *keys,
+        F.col(value).isNotNull().alias("_has"),
+        F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"),
     )
     counts = subset_aggregate(
-        long.where(F.col(value).isNotNull()),
-        keys,
-        [F.count(F.lit(1)).alias("_n")],
-        scope=scope + [value],
-        subsets=subsets,
-        names=names,
+        marked, keys, [F.count(F.lit(1)).alias("_n")],
+        scope=scope + ["_has", "_v"], subsets=subsets, names=names,
     )
     group = ["grouping", *scope, *keys]
-    # Unused keys are null; replace them by a sentinel so equi-joins and
-    # window partitions treat them as one value.
-    counts_k = counts.select(*[_nullsafe_key(c) for c in group], value, "_n")
-    median = exact_quantiles_from_counts(
-        counts_k, [f"_k_{c}" for c in group], value, "_n", {"median": 0.5}
+    has = F.col("_has")
+    n = F.when(has, F.col("_n")).otherwise(F.lit(0))
+    w_group = Window.partitionBy(*group)
+    w_run = Window.partitionBy(*group).orderBy(F.col("_has").desc(), "_v").rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    shape = counts_k.groupBy(*[f"_k_{c}" for c in group]).agg(
-        F.count(F.lit(1)).alias("nunique"),
-        F.max_by(F.col(value), F.struct(F.col("_n"), -F.col(value))).alias("mode"),
+    staged = counts.select(
+        *group, "_has", "_v", n.alias("_w"),
+        F.sum(n).over(w_group).alias("_total"),
+        F.sum(n * F.col("_v")).over(w_group).alias("_sum"),
+        F.sum(n).over(w_run).alias("_cum"),
+    ).withColumn("_mean", F.col("_sum") / F.col("_total"))
+    h = (F.col("_total") - F.lit(1)) * F.lit(0.5)
+    lo_v = F.min(F.when(has & (F.col("_cum") > F.floor(h)), F.col("_v")))
+    hi_v = F.min(F.when(has & (F.col("_cum") > F.ceil(h)), F.col("_v")))
+    out = staged.groupBy(*group).agg(
+        F.first("_total").alias("count"),
+        F.first("_sum").alias("sum"),
+        F.first("_mean").alias("_mean"),
+        F.max(F.when(has, F.col("_v"))).alias("max"),
+        F.min(F.when(has, F.col("_v"))).alias("min"),
+        lo_v.alias("_lo"),
+        hi_v.alias("_hi"),
+        F.first(h - F.floor(h)).alias("_frac"),
+        F.count_if(has).alias("nunique"),
+        F.max_by(F.when(has, F.col("_v")), F.struct(F.col("_w"), -F.col("_v"))).alias("mode"),
+        F.sum(F.col("_w") * F.pow(F.col("_v") - F.col("_mean"), F.lit(2.0))).alias("_ss"),
     )
-    moments_k = moments.select("*", *[_nullsafe_key(c) for c in group])
-    joined = moments_k.join(median, [f"_k_{c}" for c in group], "left").join(
-        shape, [f"_k_{c}" for c in group], "left"
-    )
-    return joined.select(
+    total = F.col("count")
+    return out.select(
         *group,
-        "sum",
+        F.coalesce(F.col("sum"), F.lit(0.0)).alias("sum"),
         "max",
         "min",
-        "count",
-        "mean",
-        "median",
-        F.col("mode").cast("double").alias("mode"),
-        F.coalesce(F.col("nunique"), F.lit(0)).cast("long").alias("nunique"),
-        "std",
+        total.cast("long").alias("count"),
+        F.when(total > 0, F.col("_mean")).alias("mean"),
+        (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("median"),
+        F.when(total > 0, F.col("mode")).cast("double").alias("mode"),
+        F.col("nunique").cast("long").alias("nunique"),
+        F.when(total > 1, F.sqrt(F.col("_ss") / (total - F.lit(1)))).alias("std"),
     )
 
 
-def _nullsafe_key(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_k_{c}")

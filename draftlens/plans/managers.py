@@ -120,25 +120,36 @@ def manager_summary(data: LeagueData, compat: bool = False) -> DataFrame:
 
 
 def _rank_summary(base: DataFrame, compat: bool) -> DataFrame:
-    """Both rank families for all seven measures in one pass over a long form.
-
-    The measures are unpivoted to (entry, event, measure, value); one table
-    of counts per distinct value ranks every measure's gameweek values and
-    another its season values; both are joined back and the rows pivoted to
-    one per entry and gameweek. The plan stays the same size however many
-    measures are ranked.
+    """Both rank families for all seven measures over one long form.
+
+    The measures are unpivoted to (entry, event, measure, value) and
+    hash-partitioned once by (league, measure); every rank window (within
+    the gameweek and over the season) is clustered by a superset of those
+    keys, so all of them run on that one partitioning, one sort each, and
+    the rows are then pivoted back to one per entry and gameweek. Even a
+    very large league is spread over one partition per measure.
     """
     ids = ["league_id", "entry", "event", "manager"]
-    long = unpivot_measures(base, ids, SUMMARY_MEASURES)
+    long = unpivot_measures(base, ids, SUMMARY_MEASURES).repartition("league_id", "measure")
     season = F.coalesce(F.col("value"), F.lit(0.0))
     if compat:
         ratio_name = F.lit("bench_points_div_total_points")
         season = F.when(F.col("measure") == ratio_name, season.cast("long").cast("double")).otherwise(season)
     long = long.withColumn("season_value", season)
-    by_gw = average_rank_table(long, "value", ["league_id", "event", "measure"], "rank_by_gw")
-    by_season = average_rank_table(long, "season_value", ["league_id", "measure"], "season_rank")
-    ranked = long.join(by_gw, ["league_id", "event", "measure", "value"], "left").join(
-        by_season, ["league_id", "measure", "season_value"], "left"
+    week = Window.partitionBy("league_id", "event", "measure")
+    week_peers = Window.partitionBy("league_id", "event", "measure", "value")
+    year = Window.partitionBy("league_id", "measure")
+    year_peers = Window.partitionBy("league_id", "measure", "season_value")
+    by_gw = F.rank().over(week.orderBy(F.col("value").desc_nulls_last())) + (
+        F.count(F.lit(1)).over(week_peers) - F.lit(1)
+    ) / F.lit(2.0)
+    by_season = F.rank().over(year.orderBy(F.col("season_value").desc())) + (
+        F.count(F.lit(1)).over(year_peers) - F.lit(1)
+    ) / F.lit(2.0)
+    ranked = long.select(
+        "*",
+        F.when(F.col("value").isNotNull(), by_gw).alias("rank_by_gw"),
+        by_season.cast("double").alias("season_rank"),
     )
 
     def pick(m: str, c: str):

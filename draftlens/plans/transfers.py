@@ -162,12 +162,19 @@ def approx_requesters(data: LeagueData, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct requesting managers and exact request count per player.
 
     HyperLogLog++ sketches merge across tasks, so the distinct count costs
-    one partial aggregation even for the most wanted player.
+    one partial aggregation even for the most wanted player. The exact
+    request count deduplicates (player, id) pairs first, then counts per
+    player with map-side partial counts. The two run as separate
+    aggregations: in one aggregation next to a distinct count, the
+    sketch buffers would go through the slower distinct-aggregate path.
     """
-    return data.transactions.groupBy("element_in").agg(
-        F.approx_count_distinct("entry", rsd).alias("requesters"),
-        F.count_distinct("id").alias("requests"),
+    t = data.transactions
+    sketch = t.groupBy("element_in").agg(F.approx_count_distinct("entry", rsd).alias("requesters"))
+    requests = (
+        t.select("element_in", "id").distinct().groupBy("element_in")
+        .agg(F.count(F.lit(1)).alias("requests"))
     )
+    return sketch.join(requests, "element_in").select("element_in", "requesters", "requests")
 
 
 def run_transfers_annotated(spark: SparkSession, root: str) -> DataFrame:
