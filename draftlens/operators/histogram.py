@@ -8,7 +8,9 @@ bin includes the maximum.
 
 Everything is computed from a table of counts per distinct value, so a
 group of any size is summarised by partial aggregation; empty bins are
-listed too.
+listed too. The count table feeds three branches (quartiles, range and
+binning), so it is checkpointed to the shared folder once instead of
+recomputing the input for each.
 """
 
 from __future__ import annotations
@@ -19,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.grouping import exact_quantiles_from_counts
+from draftlens.session import shared_dir
 
 
 def auto_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``by..., bin, lo, hi, count`` for the non-null ``value`` rows of each group."""
     by = list(by)
+    shared_dir(df.sparkSession)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(value, F.col(value).cast("double"))
+        .checkpoint()
     )
     quart = exact_quantiles_from_counts(counts, by, value, "_n", {"_q1": 0.25, "_q3": 0.75})
     stats = counts.groupBy(*by).agg(

@@ -62,3 +62,23 @@ def average_ranks(
     for value, by, out in specs:
         df = average_rank(df, value, by, out, descending)
     return df
+
+
+def window_average_rank(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    out: str = "rank",
+    descending: bool = True,
+) -> DataFrame:
+    """The same average-tie rank as a single window pass over ``df``.
+
+    For groups whose size the data bounds, such as one league's entries in
+    one gameweek: one shuffle and one sort, and ``df`` is computed once,
+    where the count-table form reads it twice.
+    """
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    w = Window.partitionBy(*by).orderBy(order)
+    peers = Window.partitionBy(*by, value)
+    rank = F.rank().over(w) + (F.count(F.lit(1)).over(peers) - F.lit(1)) / F.lit(2.0)
+    return df.withColumn(out, F.when(F.col(value).isNotNull(), rank.cast("double")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import STARTING_SLOTS, ratio, truncate_to_int
 from draftlens.operators.grouping import grouped_statistics, unpivot_measures
-from draftlens.operators.rank import average_rank, average_rank_table
+from draftlens.operators.rank import average_rank, average_rank_table, window_average_rank
 from draftlens.plans.squads import entries, owned_match_rows
 from draftlens.plans.transfers import transfer_counts
 from draftlens.sources.tables import LeagueData
@@ -77,7 +77,7 @@ def bench_points_by_gameweek(data: LeagueData) -> DataFrame:
         F.col("points").cast("int").alias("gw_points"),
         F.coalesce(F.col("points_on_bench"), F.lit(0)).cast("long").alias("points_on_bench"),
     )
-    ranked = average_rank(weeks, "gw_points", ["league_id", "event"], "_rank")
+    ranked = window_average_rank(weeks, "gw_points", ["league_id", "event"], "_rank")
     return ranked.select(
         "league_id", "entry", "event", "manager", "gw_points", "points_on_bench",
         truncate_to_int("_rank").alias("gw_rank_by_gw"),
