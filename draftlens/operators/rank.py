@@ -53,17 +53,6 @@ def average_rank(
     return df.join(table, on=[*by, value], how="left")
 
 
-def average_ranks(
-    df: DataFrame,
-    specs: Sequence[tuple[str, Sequence[str], str]],
-    descending: bool = True,
-) -> DataFrame:
-    """Apply several ``(value, by, out)`` average ranks to one frame."""
-    for value, by, out in specs:
-        df = average_rank(df, value, by, out, descending)
-    return df
-
-
 def window_average_rank(
     df: DataFrame,
     value: str,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import ratio, rounded_share
 from draftlens.operators.grouping import subset_aggregate
-from draftlens.operators.series import dense_grid
+from draftlens.operators.series import dense_grid, latest_per_key
 from draftlens.plans.squads import entries
+from draftlens.sources.payloads import trade_rows
 from draftlens.sources.tables import LeagueData
 
 # Waiver result codes and the report column each is counted in.
@@ -203,3 +204,48 @@ def run_transfer_net_points(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_requesters(spark: SparkSession, root: str) -> DataFrame:
     return approx_requesters(LeagueData.read(spark, root))
+
+
+# Trade state code of an accepted trade in the landed trade payloads.
+TRADE_ACCEPTED = "a"
+
+
+def trade_summary(data: LeagueData) -> DataFrame:
+    """Trades per league entry: offered, received, accepted, and players moved.
+
+    Trades come from the accepted trade payloads of each league; a trade
+    fetched in several payloads counts once, as its latest fetch shows it.
+    Each trade gives two rows, one for the offering and one for the
+    receiving entry, so the count per entry is a plain aggregation.
+    """
+    trades = latest_per_key(
+        trade_rows(data.raw_payloads), ["league_id", "id"], "fetched_at",
+        ["offered_entry", "received_entry", "state", "tradeitems"],
+    )
+    accepted = F.col("state") == F.lit(TRADE_ACCEPTED)
+    moved = F.coalesce(F.size("tradeitems"), F.lit(0))
+    sides = trades.select(
+        "league_id", "id", "state",
+        F.explode(F.array(
+            F.struct(F.col("offered_entry").alias("entry"), F.lit(True).alias("offered")),
+            F.struct(F.col("received_entry").alias("entry"), F.lit(False).alias("offered")),
+        )).alias("side"),
+        moved.alias("players"),
+    ).select("league_id", "id", "state", "players", "side.entry", "side.offered")
+    out = sides.where(F.col("entry").isNotNull()).groupBy("league_id", "entry").agg(
+        F.count_if(F.col("offered")).alias("offered"),
+        F.count_if(~F.col("offered")).alias("received"),
+        F.count_if(F.col("offered") & accepted).alias("offered_accepted"),
+        F.count_if(~F.col("offered") & accepted).alias("received_accepted"),
+        F.coalesce(F.sum(F.when(accepted, F.col("players"))), F.lit(0)).alias("players_swapped"),
+    )
+    names = entries(data).select("entry", "manager")
+    return out.join(names, "entry", "left").select(
+        "league_id", "entry", "manager",
+        *[F.col(c).cast("long").alias(c) for c in
+          ("offered", "received", "offered_accepted", "received_accepted", "players_swapped")],
+    )
+
+
+def run_trade_summary(spark: SparkSession, root: str) -> DataFrame:
+    return trade_summary(LeagueData.read(spark, root))
