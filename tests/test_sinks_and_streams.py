@@ -140,3 +140,34 @@ def test_transfer_stream_ignores_repeated_ids(spark):
         ("entry", 10, None): (2, 1, "AB"), ("entry", 11, None): (0, 0, "AB"),
         ("entry_event", 10, 1): (2, 1, "AB"), ("entry_event", 11, 2): (0, 0, "AB"),
     }
+
+
+def test_live_points_stream_survives_a_restart(spark):
+    from draftlens.streaming.live_points import HISTORY_SCHEMA, SCORES_SCHEMA, live_scores, stream_live_points
+
+    # made-up matches: element 1 plays twice in gameweek 1, element 2 once, element 3 is benched
+    matches = spark.createDataFrame(
+        [(i, el, 1, 1, True, dt.datetime(2026, 8, 1, 12 + i), ev, 90, 0, 0, 0, 0, None, 0, pts)
+         for i, (el, ev, pts) in enumerate([(1, 1, 5), (1, 1, 3), (2, 1, -1), (3, 1, 9), (1, 2, 7)])],
+        HISTORY_SCHEMA,
+    )
+    starters = spark.createDataFrame(
+        [(7, 100, 1, 1), (7, 100, 1, 2), (7, 100, 2, 1), (7, 101, 1, 2)],
+        "league_id bigint, entry bigint, event int, element bigint",
+    )
+    squads = spark.createDataFrame(
+        [(7, 100, 1), (7, 100, 2), (7, 101, 1), (7, 101, 2)], "league_id bigint, entry bigint, event int"
+    )
+    landing = _scratch()
+    _land_in_files(matches, f"{landing}/in", 3)
+    source = spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", True
+    ).parquet(f"{landing}/in")
+    store, checkpoint = f"{_scratch()}/store", f"{_scratch()}/ck"
+    first = stream_live_points(spark, source, starters, store, checkpoint, available_now=False)
+    first.processAllAvailable()
+    first.stop()
+    stream_live_points(spark, source, starters, store, checkpoint).awaitTermination()
+    got = {(r["entry"], r["event"]): (r["live_points"], r["matches"])
+           for r in live_scores(VersionedTable(spark, store, SCORES_SCHEMA).read(), squads).collect()}
+    assert got == {(100, 1): (7, 3), (100, 2): (7, 1), (101, 1): (-1, 1), (101, 2): (0, 0)}
