@@ -18,8 +18,9 @@ ARCHIVE_SCHEMA = (
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing what ``path`` held."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table at a new ``path``; an existing path is an error,
+    never silently replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -40,7 +41,7 @@ def write_archive(payloads: DataFrame, path: str) -> None:
     """
     (
         payloads.select("file_name", "endpoint", "league_id", "fetched_at", "body")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("endpoint")
         .option("timestampFormat", ISO_MICROS)
         .option("encoding", "UTF-8")
@@ -59,7 +60,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export as CSV with a header, replacing an earlier export.
+    """Export as CSV with a header, replacing an earlier export at ``path``
+    (an export is meant to be refreshed in place).
 
     Quotes are doubled (RFC 4180), blanks at either end are kept, line
     breaks stay inside quoted fields, null is an empty field and the empty

@@ -1,16 +1,20 @@
 """A versioned table in the shared folder, for jobs that update a stored
 result and must survive being stopped and rerun.
 
-Each update writes a complete new version under ``versions/v=<n>`` and only
-then appends a row to the ``log`` table naming the version and the input
-batches it applied. Readers take the newest logged version, so a version
-written by a run that stopped before logging it is never read, and the
-rerun writes the same version number again. Batches already in the log are
-skipped, so applying input twice changes nothing.
+Each update writes a complete new version into a folder of its own,
+``versions/v=<n>/<attempt>``, and only then appends rows to the ``log``
+table naming the version, that folder and the input batches it applied.
+Readers take the newest logged version, so a version written by a run that
+stopped before logging it is never read; the rerun writes the same version
+number into a new attempt folder. Nothing is ever overwritten or removed.
+Batches already in the log are skipped, so applying input twice changes
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +30,14 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.path}/log"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/versions/v={version}"
+    def attempt_path(self, version: int) -> str:
+        return f"{self.path}/versions/v={version}/{uuid.uuid4().hex}"
 
     def log(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "version bigint, batch bigint")
+            return self.spark.createDataFrame([], "version bigint, batch bigint, path string")
 
     def latest_version(self, before: int | None = None) -> int | None:
         log = self.log()
@@ -42,10 +46,13 @@ class VersionedTable:
         return log.agg(F.max("version")).first()[0]
 
     def read(self, before: int | None = None) -> DataFrame:
-        version = self.latest_version(before)
-        if version is None:
+        log = self.log()
+        if before is not None:
+            log = log.where(F.col("version") < F.lit(before))
+        newest = log.agg(F.max_by("path", "version")).first()[0]
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        return self.spark.read.schema(self.schema).parquet(newest)
 
     def applied_batches(self) -> DataFrame:
         return self.log().select("batch").where(F.col("batch").isNotNull()).distinct()
@@ -53,9 +60,8 @@ class VersionedTable:
     def commit(self, table: DataFrame, version: int, batches: DataFrame | None = None) -> None:
         """Write ``table`` as ``version``, then log it with the batches it applied."""
         columns = self.spark.createDataFrame([], self.schema).columns
-        table.select(*columns).write.mode(
-            "overwrite"
-        ).parquet(self.version_path(version))
+        path = self.attempt_path(version)
+        table.select(*columns).write.mode("errorifexists").parquet(path)
         if batches is None:
             entry = self.spark.range(1).select(
                 F.lit(version).cast("long").alias("version"), F.lit(None).cast("long").alias("batch")
@@ -64,7 +70,7 @@ class VersionedTable:
             entry = batches.select(
                 F.lit(version).cast("long").alias("version"), F.col("batch").cast("long")
             )
-        entry.write.mode("append").parquet(self.log_path)
+        entry.withColumn("path", F.lit(path)).write.mode("append").parquet(self.log_path)
 
     def next_version(self) -> int:
         latest = self.latest_version()
