@@ -21,7 +21,7 @@ from draftlens.sources.tables import LeagueData
 __all__ = ["league_session", "shared_dir", "run_dir", "LeagueData"]
 
 
-def reference_sql(name: str) -> str:
+def definition_sql(name: str) -> str:
     """The DuckDB SQL that states what the report ``name`` returns.
 
     Reports with an exact definition ship it as ``{name}.sql`` beside their
@@ -35,7 +35,7 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def definition_sql_names() -> list[str]:
     from pathlib import Path
 
     return sorted(p.stem for p in Path(__file__).parent.glob("*/*.sql"))

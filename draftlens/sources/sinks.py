@@ -12,6 +12,9 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # field and empty strings as "", and only the former becomes null again.
 CSV_NULL_MARKER = "\u0001null\u0001"
 
+# UTF-8 byte-order mark some CSV writers put before the header.
+BYTE_ORDER_MARK = "\ufeff"
+
 ARCHIVE_SCHEMA = (
     "file_name string, league_id bigint, fetched_at timestamp, body string, endpoint string"
 )
@@ -103,3 +106,26 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def ddl_of(df: DataFrame) -> str:
     """The frame's schema as a DDL string, to read its export back."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def scan_csv(spark: SparkSession, path: str, drop_index: bool = True) -> DataFrame:
+    """Read CSV files of unknown layout: header row, inferred types, UTF-8 with
+    or without a byte-order mark, quoted line breaks.
+
+    Files written with a leading unnamed index column get it as ``_c0``;
+    ``drop_index`` removes it. Inference reads the data an extra time, so
+    tables read repeatedly should declare a schema and use ``read_csv``.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    first = df.columns[0] if df.columns else None
+    if drop_index and first in ("_c0", "", BYTE_ORDER_MARK):
+        df = df.drop(first)
+    return df.toDF(*[c.lstrip(BYTE_ORDER_MARK) for c in df.columns])

@@ -171,3 +171,16 @@ def test_live_points_stream_survives_a_restart(spark):
     got = {(r["entry"], r["event"]): (r["live_points"], r["matches"])
            for r in live_scores(VersionedTable(spark, store, SCORES_SCHEMA).read(), squads).collect()}
     assert got == {(100, 1): (7, 3), (100, 2): (7, 1), (101, 1): (-1, 1), (101, 2): (0, 0)}
+
+
+def test_scan_csv_reads_files_with_a_mark_and_an_index_column(spark):
+    from draftlens.sources.sinks import scan_csv
+
+    folder = _scratch()
+    with open(f"{folder}/players.csv", "w", encoding="utf-8-sig") as f:
+        # made-up rows as an index-first export with a byte-order mark writes them
+        f.write(',id,web_name,total_points\n0,1,"Ødegaard, M",120\n1,2,"Line\nbreak",-3\n')
+    df = scan_csv(spark, folder)
+    assert df.columns == ["id", "web_name", "total_points"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Ødegaard, M", 120), (2, "Line\nbreak", -3)]
+    assert dict(df.dtypes)["total_points"] == "int"
