@@ -146,10 +146,11 @@ def grouped_statistics(
     group = ["grouping", *scope, *keys]
     has = F.col("_has")
     n = F.when(has, F.col("_n")).otherwise(F.lit(0))
-    w_group = Window.partitionBy(*group)
-    w_run = Window.partitionBy(*group).orderBy(F.col("_has").desc(), "_v").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    # Group totals and running counts use one ordered window (whole-group
+    # frame for totals), so the count table is sorted once.
+    w_order = Window.partitionBy(*group).orderBy(F.col("_has").desc(), "_v")
+    w_group = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    w_run = w_order.rowsBetween(Window.unboundedPreceding, 0)
     staged = counts.select(
         *group, "_has", "_v", n.alias("_w"),
         F.sum(n).over(w_group).alias("_total"),

@@ -68,6 +68,6 @@ def window_average_rank(
     """
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*by).orderBy(order)
-    peers = Window.partitionBy(*by, value)
-    rank = F.rank().over(w) + (F.count(F.lit(1)).over(peers) - F.lit(1)) / F.lit(2.0)
+    ties = F.count(F.lit(1)).over(w.rangeBetween(0, 0))
+    rank = F.rank().over(w) + (ties - F.lit(1)) / F.lit(2.0)
     return df.withColumn(out, F.when(F.col(value).isNotNull(), rank.cast("double")))

@@ -136,15 +136,15 @@ def _rank_summary(base: DataFrame, compat: bool) -> DataFrame:
         ratio_name = F.lit("bench_points_div_total_points")
         season = F.when(F.col("measure") == ratio_name, season.cast("long").cast("double")).otherwise(season)
     long = long.withColumn("season_value", season)
-    week = Window.partitionBy("league_id", "event", "measure")
-    week_peers = Window.partitionBy("league_id", "event", "measure", "value")
-    year = Window.partitionBy("league_id", "measure")
-    year_peers = Window.partitionBy("league_id", "measure", "season_value")
-    by_gw = F.rank().over(week.orderBy(F.col("value").desc_nulls_last())) + (
-        F.count(F.lit(1)).over(week_peers) - F.lit(1)
+    # Rank and tie count share one ordered window (the tie count is a
+    # zero-width range frame), so each family costs a single sort.
+    week = Window.partitionBy("league_id", "event", "measure").orderBy(F.col("value").desc_nulls_last())
+    year = Window.partitionBy("league_id", "measure").orderBy(F.col("season_value").desc())
+    by_gw = F.rank().over(week) + (
+        F.count(F.lit(1)).over(week.rangeBetween(0, 0)) - F.lit(1)
     ) / F.lit(2.0)
-    by_season = F.rank().over(year.orderBy(F.col("season_value").desc())) + (
-        F.count(F.lit(1)).over(year_peers) - F.lit(1)
+    by_season = F.rank().over(year) + (
+        F.count(F.lit(1)).over(year.rangeBetween(0, 0)) - F.lit(1)
     ) / F.lit(2.0)
     ranked = long.select(
         "*",
