@@ -101,12 +101,17 @@ LEAGUE_REPORTS = {
 def build_league_reports(data: LeagueData, out: str) -> dict[str, str]:
     """Write every league report for all leagues in one run; returns report paths.
 
-    The latest squads, the manager summary and the ownership history feed
-    many reports, so they are written first and read back: later reports start from those tables
+    The latest squads, the deduplicated league transactions, the manager
+    summary and the ownership history feed many reports, so they are
+    written first and read back: later reports start from those tables
     instead of recomputing them, and a lost executor only repeats work
     since the last written table.
     """
     _pin(data, "latest_squads", latest_squads(data), f"{out}/_shared/latest_squads")
+    _pin(
+        data, "league_transactions", transfers.league_transactions(data),
+        f"{out}/_shared/league_transactions",
+    )
     _pin(data, ("manager_summary", False), managers.manager_summary(data), f"{out}/manager_summary")
     _pin(data, "ownership_history", ownership.ownership_history(data), f"{out}/ownership_history")
     written = {
