@@ -18,6 +18,7 @@ from draftlens.plans.squads import (
     owned_match_rows,
     ownership_rows,
 )
+from draftlens.plans.transfers import ACCEPTED, league_transactions
 from draftlens.sources.tables import LeagueData
 
 
@@ -218,3 +219,53 @@ def run_ownership_spells(spark: SparkSession, root: str) -> DataFrame:
 
 def run_current_ownership(spark: SparkSession, root: str) -> DataFrame:
     return current_ownership(LeagueData.read(spark, root))
+
+
+def transfer_hindsight(data: LeagueData) -> DataFrame:
+    """For each accepted move: the incoming player's points while the entry kept
+    him, against what the outgoing player scored over the same gameweeks.
+
+    The holding is the ownership spell of the incoming player by that entry
+    that contains the move's gameweek (none if the squads never show him
+    then). Spells are few per (league, player, entry) and the match history
+    is season-sized, so both range conditions are filters after bounded
+    equi-joins.
+    """
+    moves = league_transactions(data).where(F.col("result") == F.lit(ACCEPTED)).select(
+        "id", "league_id", "entry", "event", "element_in", "element_out"
+    )
+    spells = ownership_spells(data).select(
+        "league_id", F.col("element").alias("element_in"), "entry", "first_event", "last_event"
+    )
+    contains = (F.col("first_event") <= F.col("event")) & (F.col("event") <= F.col("last_event"))
+    held = (
+        moves.join(spells, ["league_id", "element_in", "entry"], "left")
+        .groupBy("id", "league_id", "entry", "event", "element_in", "element_out")
+        .agg(F.max(F.when(contains, F.col("last_event"))).alias("held_until"))
+    )
+    points = data.player_history.groupBy("element", "event").agg(
+        F.sum("total_points").alias("_p")
+    )
+
+    def scored(side: str, name: str) -> DataFrame:
+        window = held.select("id", F.col(side).alias("element"), F.col("event").alias("_from"), "held_until")
+        rows = window.join(points, "element").where(
+            (F.col("event") >= F.col("_from")) & (F.col("event") <= F.col("held_until"))
+        )
+        return rows.groupBy("id").agg(F.sum("_p").cast("long").alias(name))
+
+    out = held.join(scored("element_in", "points_in"), "id", "left").join(
+        scored("element_out", "points_out"), "id", "left"
+    )
+    pin = F.coalesce(F.col("points_in"), F.lit(0)).cast("long")
+    pout = F.coalesce(F.col("points_out"), F.lit(0)).cast("long")
+    return out.select(
+        "id", "league_id", "entry", "event", "element_in", "element_out",
+        F.col("held_until").cast("int").alias("held_until"),
+        F.coalesce(F.col("held_until") - F.col("event") + 1, F.lit(0)).cast("int").alias("gameweeks_held"),
+        pin.alias("points_in"), pout.alias("points_out"), (pin - pout).alias("gain"),
+    )
+
+
+def run_transfer_hindsight(spark: SparkSession, root: str) -> DataFrame:
+    return transfer_hindsight(LeagueData.read(spark, root))
