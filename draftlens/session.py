@@ -19,7 +19,9 @@ def league_session(
     Adaptive execution re-plans joins and coalesces partitions at run time,
     skew-join splitting protects the joins on hot keys (the most wanted
     player, the biggest league), and the session time zone is UTC because
-    every timestamp in the data is an instant in UTC.
+    every timestamp in the data is an instant in UTC. Streaming state is
+    kept in RocksDB, off the JVM heap: the transaction stream remembers
+    every id it has seen, which outgrows executor memory at full scale.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -30,6 +32,8 @@ def league_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
