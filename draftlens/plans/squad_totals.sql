@@ -24,8 +24,8 @@ SELECT row_set, 'manager' AS grouping, league_id, manager, NULL::INTEGER AS even
        sum(total_points)::BIGINT AS total_points, sum(minutes)::BIGINT AS minutes
 FROM tagged WHERE manager IS NOT NULL GROUP BY row_set, league_id, manager
 UNION ALL
-SELECT row_set, 'event', league_id, NULL::BIGINT, event, count(*), sum(total_points), sum(minutes)
+SELECT row_set, 'event', league_id, NULL::BIGINT, event, count(*)::BIGINT, sum(total_points)::BIGINT, sum(minutes)::BIGINT
 FROM tagged WHERE event IS NOT NULL GROUP BY row_set, league_id, event
 UNION ALL
-SELECT row_set, 'manager_event', league_id, manager, event, count(*), sum(total_points), sum(minutes)
+SELECT row_set, 'manager_event', league_id, manager, event, count(*)::BIGINT, sum(total_points)::BIGINT, sum(minutes)::BIGINT
 FROM tagged WHERE manager IS NOT NULL AND event IS NOT NULL GROUP BY row_set, league_id, manager, event

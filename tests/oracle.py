@@ -12,14 +12,27 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
-def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple], list[str]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(f"{root}/*.parquet"):
         name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
+    return rel.columns, rel.fetchall(), [SPARK_TYPE_OF.get(str(t), str(t)) for t in rel.types]
 
 
 def _norm(v, digits: int):
@@ -44,9 +57,11 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(df: DataFrame, sql: str, root: str, digits: int = 6) -> int:
-    """Same columns, in order, and the same multiset of rows (floats rounded)."""
-    cols, expected = duckdb_rows(sql, root)
+    """Same columns and types, in order, and the same multiset of rows (floats rounded)."""
+    cols, expected, types = duckdb_rows(sql, root)
     assert list(df.columns) == list(cols), (df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == types, list(zip(cols, spark_types, types))
     got = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows(df))
     want = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
     if got != want:
