@@ -10,6 +10,11 @@ sum, and the rank is joined back on the value. Points and counts are
 integers with few distinct values, so the count table stays small and the
 join back is usually a broadcast; if it is large, Spark falls back to a
 sort-merge join and adaptive execution splits skewed keys.
+
+``window_average_rank`` computes the same rank in one window pass. It reads
+its input once instead of twice, so it is the better plan when the data
+bounds each group (one league's entries in one gameweek), and the count
+table is the safer one when a group can be as large as the table.
 """
 
 from __future__ import annotations
