@@ -1,43 +1,54 @@
-"""A versioned table in the shared folder, for jobs that update a stored
-result and must survive being stopped and rerun.
-
-Each update writes a complete new version into a folder of its own,
-``versions/v=<n>/<attempt>``, and only then appends rows to the ``log``
-table naming the version, that folder and the input batches it applied.
-Readers take the newest logged version, so a version written by a run that
-stopped before logging it is never read; the rerun writes the same version
-number into a new attempt folder. Nothing is ever overwritten or removed.
-Batches already in the log are skipped, so applying input twice changes
-nothing.
+"""A keyed table in the shared folder that jobs update incrementally and that
+survives being stopped and rerun.
+
+Updates are deltas: each one writes only the rows it changes into a folder
+of its own, ``versions/v=<n>/a=<attempt>``, and only then appends rows to
+the ``log`` table naming the version, the attempt and the input batches it
+applied. A reader takes every logged attempt since the newest base and
+keeps, per key, the newest row (by the table's order column, then the
+version). An attempt written by a run that stopped before logging it is
+never read, and the rerun writes the same version as a new attempt; nothing
+is ever overwritten or removed, and an update costs as much as its changes,
+not as much as the table. ``compact`` writes the current rows as a new base
+so reads stay short. Batches already in the log are skipped, so applying
+input twice changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.operators.series import latest_per_key
+
+_LOG_SCHEMA = "version bigint, attempt string, batch bigint, base boolean"
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
+        order: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.order = order
+        self.columns = spark.createDataFrame([], schema).columns
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/log"
 
-    def attempt_path(self, version: int) -> str:
-        return f"{self.path}/versions/v={version}/{uuid.uuid4().hex}"
-
     def log(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "version bigint, batch bigint, path string")
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def latest_version(self, before: int | None = None) -> int | None:
         log = self.log()
@@ -46,31 +57,52 @@ class VersionedTable:
         return log.agg(F.max("version")).first()[0]
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the newest logged version (below ``before`` if given)."""
         log = self.log()
         if before is not None:
             log = log.where(F.col("version") < F.lit(before))
-        newest = log.agg(F.max_by("path", "version")).first()[0]
+        newest, base = log.agg(
+            F.max("version"), F.max(F.when(F.col("base"), F.col("version")))
+        ).first()
         if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(newest)
+        committed = log.where(F.col("version") >= F.lit(base if base is not None else 0)).select(
+            F.col("version").alias("v"), F.col("attempt").alias("a")
+        ).distinct()
+        rows = (
+            self.spark.read.schema(f"{self.schema}, v bigint, a string")
+            .option("basePath", f"{self.path}/versions")
+            .parquet(f"{self.path}/versions")
+            .join(F.broadcast(committed), ["v", "a"], "left_semi")
+        )
+        rank = F.struct(*([F.col(self.order)] if self.order else []), F.col("v"))
+        carry = [c for c in self.columns if c not in self.keys]
+        newest_rows = latest_per_key(rows.withColumn("_newest", rank), self.keys, "_newest", carry)
+        return newest_rows.select(*self.columns)
 
     def applied_batches(self) -> DataFrame:
         return self.log().select("batch").where(F.col("batch").isNotNull()).distinct()
 
-    def commit(self, table: DataFrame, version: int, batches: DataFrame | None = None) -> None:
-        """Write ``table`` as ``version``, then log it with the batches it applied."""
-        columns = self.spark.createDataFrame([], self.schema).columns
-        path = self.attempt_path(version)
-        table.select(*columns).write.mode("errorifexists").parquet(path)
+    def commit(
+        self, rows: DataFrame, version: int, batches: DataFrame | None = None, base: bool = False
+    ) -> None:
+        """Write ``rows`` (the changed rows) as ``version``, then log it."""
+        attempt = uuid.uuid4().hex
+        rows.select(*self.columns).write.mode("errorifexists").parquet(
+            f"{self.path}/versions/v={version}/a={attempt}"
+        )
         if batches is None:
-            entry = self.spark.range(1).select(
-                F.lit(version).cast("long").alias("version"), F.lit(None).cast("long").alias("batch")
-            )
+            entry = self.spark.range(1).select(F.lit(None).cast("long").alias("batch"))
         else:
-            entry = batches.select(
-                F.lit(version).cast("long").alias("version"), F.col("batch").cast("long")
-            )
-        entry.withColumn("path", F.lit(path)).write.mode("append").parquet(self.log_path)
+            entry = batches.select(F.col("batch").cast("long"))
+        entry.select(
+            F.lit(version).cast("long").alias("version"), F.lit(attempt).alias("attempt"),
+            "batch", F.lit(base).alias("base"),
+        ).write.mode("append").parquet(self.log_path)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base version; later reads start there."""
+        self.commit(self.read(), self.next_version(), base=True)
 
     def next_version(self) -> int:
         latest = self.latest_version()

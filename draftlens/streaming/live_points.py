@@ -28,6 +28,11 @@ SCORES_SCHEMA = "league_id bigint, entry bigint, event int, live_points bigint,
 _KEYS = ["league_id", "entry", "event"]
 
 
+def scores_store(spark: SparkSession, path: str) -> VersionedTable:
+    """Stored results keyed by (league, entry, gameweek); the newest version of a key wins."""
+    return VersionedTable(spark, path, SCORES_SCHEMA, _KEYS)
+
+
 def starters(data: LeagueData) -> DataFrame:
     return league_picks(data).where(F.col("started")).select(
         "league_id", "entry", "event", "element"
@@ -45,7 +50,7 @@ def stream_live_points(
     spark: SparkSession, source: DataFrame, starter_rows: DataFrame, store_path: str,
     checkpoint: str, available_now: bool = True,
 ):
-    store = VersionedTable(spark, store_path, SCORES_SCHEMA)
+    store = scores_store(spark, store_path)
     scores = (
         source.select("element", "event", "total_points")
         .join(starter_rows, ["element", "event"])
@@ -57,9 +62,7 @@ def stream_live_points(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        stored = store.read(before=batch_id)
-        kept = stored.join(changed.select(*_KEYS), _KEYS, "left_anti")
-        store.commit(kept.unionByName(changed), batch_id)
+        store.commit(changed, batch_id)
 
     writer = (
         scores.writeStream.outputMode("update")
@@ -98,5 +101,5 @@ def run_stream_live_manager_points(spark: SparkSession, root: str) -> DataFrame:
     stream_live_points(
         spark, source, starter_rows, f"{base}/store", f"{base}/checkpoint"
     ).awaitTermination()
-    stored = VersionedTable(spark, f"{base}/store", SCORES_SCHEMA).read()
+    stored = scores_store(spark, f"{base}/store").read()
     return live_scores(stored, squads_of_entries(data))

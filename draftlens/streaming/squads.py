@@ -3,7 +3,8 @@
 The stored table keeps one row per (manager, gameweek): the newest fetch's
 ``fetched_at`` and its picks list. Merging is "newest fetch wins", which is
 associative, commutative and idempotent, so arrival order, late fetches,
-repeated batches and restarts cannot change the result. The picks rows are
+repeated batches and restarts cannot change the result, and each update
+only writes the pairs it changes. The picks rows are
 exploded from the stored lists when read, so a newest fetch with an empty
 list still overrides an older full one.
 """
@@ -29,12 +30,9 @@ GW_SQUADS_SCHEMA = (
 )
 
 
-def merge_latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored squads updated with arrivals: per (manager, event) the newest fetch wins."""
-    both = stored.select("manager", "event", "fetched_at", "picks").unionByName(
-        arrivals.select("manager", "event", "fetched_at", "picks")
-    )
-    return latest_per_key(both, ["manager", "event"], "fetched_at", ["picks"])
+def squad_store(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored squads: one row per (manager, event), the newest fetch winning."""
+    return VersionedTable(spark, path, SQUADS_SCHEMA, ["manager", "event"], order="fetched_at")
 
 
 def exploded_picks(squads: DataFrame) -> DataFrame:
@@ -59,8 +57,8 @@ def apply_day_batches(store: VersionedTable, fetches: DataFrame) -> int:
     count = pending_days.count()
     if count == 0:
         return 0
-    merged = merge_latest(store.read(), pending)
-    store.commit(merged, store.next_version(), pending_days)
+    newest = latest_per_key(pending, ["manager", "event"], "fetched_at", ["picks"])
+    store.commit(newest, store.next_version(), pending_days)
     return count
 
 
@@ -71,7 +69,7 @@ def refresh_squads_merge(spark: SparkSession, fetches: DataFrame, store_path: st
     With ``cutoff_day``, days up to it are applied first and the rest in a
     second step, as two separate arrivals would be.
     """
-    store = VersionedTable(spark, store_path, SQUADS_SCHEMA)
+    store = squad_store(spark, store_path)
     if cutoff_day is not None:
         apply_day_batches(store, fetches.where(utc_day("fetched_at") <= F.lit(cutoff_day)))
     apply_day_batches(store, fetches)
@@ -96,16 +94,16 @@ def stream_squad_upsert(
     """Start a streaming upsert of squad fetches into the stored table.
 
     The newest fetch per (manager, event) is kept in the aggregation's state
-    (checkpointed), and each micro-batch's changed pairs are merged into
-    the store as version ``batch_id``. A replayed batch rewrites the same
-    version from the same base, so a restart never duplicates rows.
+    (checkpointed), and each micro-batch's changed pairs are committed to
+    the store as version ``batch_id``: only the changed pairs are written.
+    A replayed batch writes the same rows again, which the store's
+    newest-row-per-key read collapses, so a restart never duplicates rows.
     """
-    store = VersionedTable(spark, store_path, SQUADS_SCHEMA)
+    store = squad_store(spark, store_path)
     newest = latest_per_key(source, ["manager", "event"], "fetched_at", ["picks"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        merged = merge_latest(store.read(before=batch_id), changed)
-        store.commit(merged, batch_id)
+        store.commit(changed, batch_id)
 
     writer = (
         newest.writeStream.outputMode("update")
@@ -132,5 +130,4 @@ def run_stream_squad_upsert(spark: SparkSession, root: str) -> DataFrame:
     source = squad_stream_source(spark, root, "gw_squads.parquet")
     query = stream_squad_upsert(spark, source, f"{base}/store", f"{base}/checkpoint")
     query.awaitTermination()
-    store = VersionedTable(spark, f"{base}/store", SQUADS_SCHEMA)
-    return exploded_picks(store.read()).drop("fetched_at")
+    return exploded_picks(squad_store(spark, f"{base}/store").read()).drop("fetched_at")

@@ -30,11 +30,16 @@ COUNTS_SCHEMA = (
 _KEYS = ["league_id", "entry", "event"]
 
 
+def counts_store(spark: SparkSession, path: str) -> VersionedTable:
+    """Stored results keyed by (league, entry, gameweek); the newest version of a key wins."""
+    return VersionedTable(spark, path, COUNTS_SCHEMA, _KEYS)
+
+
 def stream_transfer_counts(
     spark: SparkSession, source: DataFrame, league_entries: DataFrame, store_path: str,
     checkpoint: str, available_now: bool = True,
 ):
-    store = VersionedTable(spark, store_path, COUNTS_SCHEMA)
+    store = counts_store(spark, store_path)
     members = league_entries.select(F.col("entry_id").alias("entry"), "league_id")
     counts = (
         source.dropDuplicates(["id"])
@@ -48,9 +53,7 @@ def stream_transfer_counts(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        stored = store.read(before=batch_id)
-        kept = stored.join(changed.select(*_KEYS), _KEYS, "left_anti")
-        store.commit(kept.unionByName(changed), batch_id)
+        store.commit(changed, batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -104,5 +107,5 @@ def run_stream_transfer_success(spark: SparkSession, root: str) -> DataFrame:
     stream_transfer_counts(
         spark, source, entries, f"{base}/store", f"{base}/checkpoint"
     ).awaitTermination()
-    counts = VersionedTable(spark, f"{base}/store", COUNTS_SCHEMA).read()
+    counts = counts_store(spark, f"{base}/store").read()
     return transfer_success_from_counts(counts, entries)

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from draftlens.sources.ingest import ingest_picks
 from draftlens.sources.sinks import ddl_of, read_archive, read_csv, write_archive, write_csv
-from draftlens.sources.store import VersionedTable
 from draftlens.streaming.squads import (
     GW_SQUADS_SCHEMA,
-    SQUADS_SCHEMA,
     exploded_picks,
     refresh_squads_merge,
+    squad_store,
     stream_squad_upsert,
 )
 from draftlens.streaming.transfers import (
-    COUNTS_SCHEMA,
     TRANSACTIONS_SCHEMA,
+    counts_store,
     stream_transfer_counts,
     transfer_success_from_counts,
 )
@@ -84,8 +83,12 @@ def test_squad_merge_is_idempotent_and_equals_latest_fetch(spark):
     for result in (first, again):
         got = sorted(tuple(r) for r in result.select("manager", "event", "element", "position", "played").collect())
         assert got == want
-    log = VersionedTable(spark, store, SQUADS_SCHEMA).log()
+    log = squad_store(spark, store).log()
     assert log.select("batch").distinct().count() == log.count()
+    stored = squad_store(spark, store)
+    before = sorted(tuple(r) for r in stored.read().collect())
+    stored.compact()
+    assert sorted(tuple(r) for r in stored.read().collect()) == before
 
 
 def _land_in_files(df, folder, parts):
@@ -110,7 +113,7 @@ def test_squad_stream_survives_a_restart(spark):
     query.stop()
     restarted = stream_squad_upsert(spark, source, store, checkpoint)
     restarted.awaitTermination()
-    got = sorted(tuple(r) for r in exploded_picks(VersionedTable(spark, store, SQUADS_SCHEMA).read()).drop("fetched_at").collect())
+    got = sorted(tuple(r) for r in exploded_picks(squad_store(spark, store).read()).drop("fetched_at").collect())
     want = sorted(tuple(r) for r in ingest_picks(fetches).collect())
     assert got == want
 
@@ -132,7 +135,7 @@ def test_transfer_stream_ignores_repeated_ids(spark):
     ).parquet(f"{landing}/in")
     store = f"{_scratch()}/store"
     stream_transfer_counts(spark, source, entries, store, f"{_scratch()}/ck").awaitTermination()
-    out = transfer_success_from_counts(VersionedTable(spark, store, COUNTS_SCHEMA).read(), entries)
+    out = transfer_success_from_counts(counts_store(spark, store).read(), entries)
     got = {(r["grouping"], r["entry"], r["event"]): (r["attempted_transfers"], r["successful_transfers"], r["manager"])
            for r in out.collect()}
     assert got == {
@@ -143,7 +146,7 @@ def test_transfer_stream_ignores_repeated_ids(spark):
 
 
 def test_live_points_stream_survives_a_restart(spark):
-    from draftlens.streaming.live_points import HISTORY_SCHEMA, SCORES_SCHEMA, live_scores, stream_live_points
+    from draftlens.streaming.live_points import HISTORY_SCHEMA, live_scores, scores_store, stream_live_points
 
     # made-up matches: element 1 plays twice in gameweek 1, element 2 once, element 3 is benched
     matches = spark.createDataFrame(
@@ -169,7 +172,7 @@ def test_live_points_stream_survives_a_restart(spark):
     first.stop()
     stream_live_points(spark, source, starters, store, checkpoint).awaitTermination()
     got = {(r["entry"], r["event"]): (r["live_points"], r["matches"])
-           for r in live_scores(VersionedTable(spark, store, SCORES_SCHEMA).read(), squads).collect()}
+           for r in live_scores(scores_store(spark, store).read(), squads).collect()}
     assert got == {(100, 1): (7, 3), (100, 2): (7, 1), (101, 1): (-1, 1), (101, 2): (0, 0)}
 
 
