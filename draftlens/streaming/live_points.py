@@ -48,7 +48,7 @@ def squads_of_entries(data: LeagueData) -> DataFrame:
 
 def stream_live_points(
     spark: SparkSession, source: DataFrame, starter_rows: DataFrame, store_path: str,
-    checkpoint: str, available_now: bool = True,
+    checkpoint: str, available_now: bool = True, compact_every: int = 32,
 ):
     store = scores_store(spark, store_path)
     scores = (
@@ -63,6 +63,8 @@ def stream_live_points(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         store.commit(changed, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.commit(store.read(), batch_id, base=True)
 
     writer = (
         scores.writeStream.outputMode("update")

@@ -89,7 +89,7 @@ def run_refresh_squads_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_squad_upsert(
     spark: SparkSession, source: DataFrame, store_path: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, compact_every: int = 32,
 ):
     """Start a streaming upsert of squad fetches into the stored table.
 
@@ -98,12 +98,16 @@ def stream_squad_upsert(
     the store as version ``batch_id``: only the changed pairs are written.
     A replayed batch writes the same rows again, which the store's
     newest-row-per-key read collapses, so a restart never duplicates rows.
+    Every ``compact_every`` batches the current rows are also written as a
+    base at that batch's version, so reads never span many deltas.
     """
     store = squad_store(spark, store_path)
     newest = latest_per_key(source, ["manager", "event"], "fetched_at", ["picks"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         store.commit(changed, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.commit(store.read(), batch_id, base=True)
 
     writer = (
         newest.writeStream.outputMode("update")

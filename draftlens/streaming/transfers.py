@@ -37,7 +37,7 @@ def counts_store(spark: SparkSession, path: str) -> VersionedTable:
 
 def stream_transfer_counts(
     spark: SparkSession, source: DataFrame, league_entries: DataFrame, store_path: str,
-    checkpoint: str, available_now: bool = True,
+    checkpoint: str, available_now: bool = True, compact_every: int = 32,
 ):
     store = counts_store(spark, store_path)
     members = league_entries.select(F.col("entry_id").alias("entry"), "league_id")
@@ -54,6 +54,8 @@ def stream_transfer_counts(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         store.commit(changed, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.commit(store.read(), batch_id, base=True)
 
     writer = (
         counts.writeStream.outputMode("update")

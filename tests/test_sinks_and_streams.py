@@ -134,7 +134,8 @@ def test_transfer_stream_ignores_repeated_ids(spark):
         "recursiveFileLookup", True
     ).parquet(f"{landing}/in")
     store = f"{_scratch()}/store"
-    stream_transfer_counts(spark, source, entries, store, f"{_scratch()}/ck").awaitTermination()
+    stream_transfer_counts(spark, source, entries, store, f"{_scratch()}/ck", compact_every=2).awaitTermination()
+    assert counts_store(spark, store).log().where("base").count() >= 1
     out = transfer_success_from_counts(counts_store(spark, store).read(), entries)
     got = {(r["grouping"], r["entry"], r["event"]): (r["attempted_transfers"], r["successful_transfers"], r["manager"])
            for r in out.collect()}
