@@ -188,3 +188,21 @@ def test_scan_csv_reads_files_with_a_mark_and_an_index_column(spark):
     assert df.columns == ["id", "web_name", "total_points"]
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Ødegaard, M", 120), (2, "Line\nbreak", -3)]
     assert dict(df.dtypes)["total_points"] == "int"
+
+
+def test_store_ignores_a_version_written_but_never_logged(spark):
+    from draftlens.sources.store import VersionedTable
+
+    schema = "k bigint, v_count bigint"
+    path = f"{_scratch()}/store"
+    store = VersionedTable(spark, path, schema, ["k"])
+    rows = spark.createDataFrame([(1, 10), (2, 20)], schema)
+    # a run that stopped after writing its rows but before logging them
+    rows.write.parquet(f"{path}/versions/v=0/a=stopped")
+    assert store.read().count() == 0 and store.next_version() == 0
+    store.commit(rows, 0)
+    store.commit(spark.createDataFrame([(2, 25), (3, 30)], schema), 1)
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, 10), (2, 25), (3, 30)]
+    assert sorted(tuple(r) for r in store.read(before=1).collect()) == [(1, 10), (2, 20)]
+    store.compact()
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, 10), (2, 25), (3, 30)]
