@@ -141,3 +141,15 @@ def test_weekly_points_reconcile_with_running_totals(spark):
     )
     rows = [tuple(r) for r in reconcile_points(data).collect()]
     assert rows == [("manager", 1, 3, 21, 22)]
+
+
+def test_histogram_leaves_out_listed_gameweeks(spark):
+    entries, history, squads, transactions, matches = _two_leagues(spark)
+    data = _league(spark, entries, history, squads, transactions, matches)
+    every = charts.score_histogram(data, exclude_events=[])
+    without_two = charts.score_histogram(data, exclude_events=[2])
+    counts = {r["league_id"]: 0 for r in every.collect()}
+    for r in without_two.collect():
+        counts[r["league_id"]] += r["count"]
+    assert counts == {7: 2, 8: 2}
+    assert sum(r["count"] for r in every.collect()) == 8
