@@ -1,0 +1 @@
+"""Reusable DataFrame operators that know nothing about football."""
