@@ -18,6 +18,8 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _SLOTS = 1 << 18
 _PARTS = 64
 _SKETCH_WORDS = 4
+#: Bytes kept of an n-gram's hash: in a pair of texts of 20,000 words, one meets another by chance in 2,500 pairs.
+_SHORT = 5
 _FARTHER = 8
 
 
@@ -150,7 +152,7 @@ def _described(ids: pa.Array, sets: _Sets, percent: int, member) -> pa.Table:
     bits = np.zeros((len(ids), 64 * _SKETCH_WORDS), np.int64)
     np.add.at(bits, (sets.owner, (mixed(sets.tokens) % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64)), 1)
     sketches = np.packbits((bits & 1).astype(np.uint8), axis=1)
-    short = (sets.tokens >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+    short = (sets.tokens >> np.uint64(64 - 8 * _SHORT)).view(np.uint8).reshape(-1, 8)[:, :_SHORT]
     parts = [np.ascontiguousarray(short[a:b].T).tobytes() if f else None for a, b, f in zip(sets.bounds, sets.bounds[1:], full)]
     return pa.table(
         {
@@ -172,14 +174,17 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     neighbours, later ones sets ever farther apart, and only sets not yet connected.
     """
     spark = sets.sparkSession
-    nodes = sets.dropDuplicates(["node"])
-    nodes.select("node", "shingles").write.option("compression", "zstd").parquet(f"{folder}/distinct")
-    shingles = spark.read.parquet(f"{folder}/distinct")
     pair = F.explode(F.arrays_zip("tokens", "places")).alias("pair")
-    nodes.select("node", F.col("n_shingles").cast("int").alias("size"), "sketch", pair).select(
+    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sets.select("doc_id", "node", F.col("n_shingles").cast("int").alias("size"), "sketch", "tokens", "places").join(
+        first, ["doc_id", "node"]
+    ).dropDuplicates(["node"]).select("node", "size", "sketch", pair).select(
         F.col("pair.tokens").alias("token"), "size", "node", F.col("pair.places").alias("place"), "sketch"
     ).write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings").withColumn("root", F.col("node"))
+    first.write.parquet(f"{folder}/first")
+    shingles = sets.select("doc_id", "node", "shingles")
+    first = spark.read.parquet(f"{folder}/first")
     links, roots, near, turn = None, None, 1, 0
     while True:
         apart = postings.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
@@ -196,9 +201,14 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         pairs.write.parquet(f"{folder}/pairs/{turn}")
         found = spark.read.parquet(f"{folder}/pairs/{turn}")
         if not found.isEmpty():
+            needed = found.select("a").union(found.select("b")).distinct().toDF("node").join(first, "node")
+            needed.write.parquet(f"{folder}/needed/{turn}")
+            needed = spark.read.parquet(f"{folder}/needed/{turn}")
+            shingles.join(needed, ["doc_id", "node"], "left_semi").drop("doc_id").write.parquet(f"{folder}/compared/{turn}")
+            compared = spark.read.parquet(f"{folder}/compared/{turn}")
             verified = (
-                found.join(shingles.toDF("a", "first"), "a")
-                .join(shingles.toDF("b", "second"), "b")
+                found.join(compared.toDF("a", "first"), "a")
+                .join(compared.toDF("b", "second"), "b")
                 .select("a", "b", "first", "second")
                 .mapInArrow(_verify(percent), "a long, b long")
             )
@@ -207,7 +217,7 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
             links = roots.toDF("a", "b")
             postings = postings.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         elif apart.isEmpty():
-            return roots if roots is not None else nodes.select("node", F.col("node").alias("root")).limit(0)
+            return roots if roots is not None else first.select("node", F.col("node").alias("root")).limit(0)
         near, turn = far, turn + 1
 
 
@@ -259,7 +269,7 @@ def _verify(percent: int):
 
 
 def _shingles(data: pa.Buffer) -> np.ndarray:
-    parts = np.frombuffer(data, np.uint8).reshape(6, -1)
+    parts = np.frombuffer(data, np.uint8).reshape(_SHORT, -1)
     out = np.zeros((parts.shape[1], 8), np.uint8)
-    out[:, :6] = parts.T
+    out[:, :_SHORT] = parts.T
     return out.view(np.uint64).ravel()
