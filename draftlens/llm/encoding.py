@@ -36,8 +36,8 @@ class Encoder:
     The tokenizer must cut texts at white space, as byte-level and word-level
     BPE tokenizers do. Ids come as bytes: unsigned integers of two bytes if
     ``short`` (for vocabularies up to 65,536), else of four. Names of special
-    tokens inside a text are ordinary text. Memory is bounded: the kept pieces
-    are dropped when they exceed a fixed number.
+    tokens inside a text are ordinary text. Memory is bounded: when the kept
+    pieces exceed a fixed number, those not met since the last time are dropped.
     """
 
     def __init__(self, vocabulary: str, short: bool = False):
@@ -48,6 +48,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._dtype = np.dtype("<u2" if short else "<u4")
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
@@ -83,10 +84,13 @@ class Encoder:
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Cut before every space and line break; longer runs of white space need the full pattern."""
         if len(self._known) > _KEPT_PIECES:
-            self._known = {"": b""}
-        known = self._known
+            self._known, self._older = {"": b""}, self._known
+        known, older = self._known, self._older
         cut = [t.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00") for t in texts]
         new = set().union(*cut).difference(known)
+        met = new.intersection(older) if older else ()
+        known.update(zip(met, map(older.__getitem__, met)))
+        new.difference_update(met)
         runs = {piece for piece in new if piece.isspace()}
         if runs:
             for i, parts in enumerate(cut):
