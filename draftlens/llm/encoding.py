@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -19,7 +20,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _UNSURE = re.compile("[\x00\x01\x1c-\x1f\x85]")
 _MARK = " \x01"
 _MARKED_TOGETHER = 1_000
-_KEPT_PIECES = 700_000
+_KEPT_PIECES = 900_000
 _LONGEST_KEPT = 64
 _GROUP_CHARACTERS = 2_000_000
 
@@ -30,6 +31,12 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str, short: bool = False) -> Encoder:
+    """The encoder of a Python worker, which later tasks find with the words of earlier ones."""
+    return Encoder(vocabulary, short)
+
+
 class Encoder:
     """Encodes texts with the tokenizer ``vocabulary`` (its JSON).
 

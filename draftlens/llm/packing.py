@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.encoding import Encoder, read_vocabulary
+from draftlens.llm.encoding import encoder, read_vocabulary
 
 _OUT_BYTES = 4 << 20
 _PIECES = "doc_id {}, start long, length long, doc_tokens long, ids binary"
@@ -39,12 +39,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, longest: int =
     source = read_vocabulary(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(source), np.array([end_id], "<u4").tobytes()
+        ids_of, end = encoder(source).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[int] = []
             whole: list[bytes] = []
             size = 0
-            for row, ids in enumerate(encoder.encode(x.as_py() for x in batch.column(1))):
+            for row, ids in enumerate(ids_of(x.as_py() for x in batch.column(1))):
                 rows.append(row)
                 whole.append(ids + end)
                 size += len(whole[-1])

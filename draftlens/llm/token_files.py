@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftlens.llm.encoding import Encoder, read_vocabulary
+from draftlens.llm.encoding import encoder, read_vocabulary
 from draftlens.llm.files import create, mapped, new_name
 
 #: Stands for a null document id in the files.
@@ -42,7 +42,7 @@ def write_token_files(
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(source, short), np.array([end_id], dtype).tobytes()
+        ids_of, end = encoder(source, short).encode, np.array([end_id], dtype).tobytes()
         first, n_ids, n_documents, names = None, 0, 0, [new_name(folder, x) for x in (".ids", ".offsets", ".documents")]
         for batch in batches:
             if not batch.num_rows:
@@ -53,7 +53,7 @@ def write_token_files(
             keys = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8")
             first = int(keys[0]) if first is None else first
             sizes = []
-            for ids in encoder.encode(x.as_py() for x in batch.column(1)):
+            for ids in ids_of(x.as_py() for x in batch.column(1)):
                 files[0].write(ids + end)
                 sizes.append(len(ids) // len(end) + 1)
             ends = n_ids + np.cumsum(sizes)
