@@ -156,7 +156,7 @@ def grouped_statistics(
         F.sum(n).over(w_group).alias("_total"),
         F.sum(n * F.col("_v")).over(w_group).alias("_sum"),
         F.sum(n).over(w_run).alias("_cum"),
-    ).withColumn("_mean", F.col("_sum") / F.col("_total"))
+    ).withColumn("_mean", F.try_divide("_sum", "_total"))
     h = (F.col("_total") - F.lit(1)) * F.lit(0.5)
     lo_v = F.min(F.when(has & (F.col("_cum") > F.floor(h)), F.col("_v")))
     hi_v = F.min(F.when(has & (F.col("_cum") > F.ceil(h)), F.col("_v")))

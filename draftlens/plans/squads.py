@@ -14,6 +14,9 @@ from draftlens.functions.scalar import is_starter
 from draftlens.operators.series import latest_per_key
 from draftlens.sources.tables import LeagueData
 
+#: About half a million match rows, at a season's 26,000.
+LEAGUES_PER_TASK = 20
+
 
 def latest_squads(data: LeagueData) -> DataFrame:
     """One row per (manager, event): the latest fetch's ``fetched_at``, picks and subs."""
@@ -104,12 +107,18 @@ def ownership_rows(data: LeagueData, history: DataFrame | None = None) -> DataFr
     row each. Unowned rows are kept, so this has a row per league and match.
 
     The league-by-match product is an equi-join of (league, gameweek) pairs
-    with the broadcast match history on the gameweek, which spreads the
-    product over as many tasks as there are leagues.
+    with the match history on the gameweek. The history is one season's, of
+    fixed size, and is broadcast; the pairs are dealt to a number of tasks that
+    grows with the number of leagues.
     """
     if history is None:
         return data.derived("ownership_rows", lambda: ownership_rows(data, history_rows(data)))
-    product = league_events(data, history).join(history, "event")
+    grid = league_events(data, history)
+    tasks = max(
+        int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        data.league_entries.select("league_id").distinct().count() // LEAGUES_PER_TASK + 1,
+    )
+    product = grid.repartition(tasks, "league_id", "event").join(F.broadcast(history), "event")
     owners = league_picks(data).select(
         "league_id", "element", "event", F.col("entry").alias("manager"), "started"
     )

@@ -39,9 +39,15 @@ TRADES_TYPE = (
 
 def parsed(payloads: DataFrame) -> DataFrame:
     """Add ``_v``, the body as a VARIANT (null when it is not JSON), and
-    ``_top``, its top-level members as a map (null unless it is an object)."""
-    v = F.try_parse_json("body")
-    return payloads.withColumn("_v", v).withColumn(
+    ``_top``, its top-level members as a map (null unless it is an object).
+
+    The parser stops after the first value, so the body is parsed as a member
+    of an object: text after it makes the whole invalid or adds members.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":0}')))
+    members = F.map_keys(F.try_variant_get("_whole", "$", "map<string,variant>"))
+    v = F.when(F.array_size(members) == 2, F.try_variant_get("_whole", "$.body", "variant"))
+    return payloads.withColumn("_whole", whole).withColumn("_v", v).drop("_whole").withColumn(
         "_top", F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     )
 
@@ -79,14 +85,15 @@ def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): accepted keep their parsed body; rejected carry a reason.
 
     A rejected payload is 'not_object' when its body is not a JSON object
-    and 'missing_key' otherwise. Rejects go to their own frame; they never
+    and 'missing_key' otherwise, as is any payload of an endpoint without a
+    required key. Rejects go to their own frame; they never
     stand in for an earlier payload and never reach an unpacked table.
     """
     p = parsed(payloads).withColumn("_ok", is_accepted())
     accepted = p.where(F.col("_ok")).drop("_ok")
     rejected = p.where(~F.col("_ok")).select(
         "file_name", "endpoint", "league_id", "fetched_at", "body",
-        F.when(is_object(), F.lit("missing_key")).otherwise(F.lit("not_object")).alias("reason"),
+        F.when(is_object() | required_key().isNull(), F.lit("missing_key")).otherwise(F.lit("not_object")).alias("reason"),
     )
     return accepted, rejected
 

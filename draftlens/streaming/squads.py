@@ -44,21 +44,23 @@ def exploded_picks(squads: DataFrame) -> DataFrame:
 
 
 def apply_day_batches(store: VersionedTable, fetches: DataFrame) -> int:
-    """Apply the not-yet-applied UTC days of ``fetches`` to the store; returns days applied.
+    """Store every fetch of ``fetches`` that is newer than the stored one; returns the days it came from.
 
-    Days already in the store's log are skipped, so rerunning after a stop
-    (or with overlapping input) adds nothing twice. All pending days are
-    merged in one step: with "newest fetch wins", applying them together
-    gives the same table as applying them one by one in day order.
+    Fetches are compared row by row, so one that lands late for a day already
+    applied still counts, and rerunning after a stop (or with overlapping
+    input) adds nothing twice. All days are merged in one step: with "newest
+    fetch wins", that gives the same table as applying them in day order.
     """
-    days = fetches.withColumn("batch", utc_day("fetched_at"))
-    pending = days.join(store.applied_batches(), "batch", "left_anti")
-    pending_days = pending.select("batch").distinct()
-    count = pending_days.count()
+    newest = latest_per_key(fetches, ["manager", "event"], "fetched_at", ["picks"])
+    stored = store.read().select("manager", "event", F.col("fetched_at").alias("stored_at"))
+    newer = newest.join(stored, ["manager", "event"], "left").where(
+        F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
+    ).drop("stored_at")
+    days = newer.select(utc_day("fetched_at").alias("batch")).distinct()
+    count = days.count()
     if count == 0:
         return 0
-    newest = latest_per_key(pending, ["manager", "event"], "fetched_at", ["picks"])
-    store.commit(newest, store.next_version(), pending_days)
+    store.commit(newer, store.next_version(), days)
     return count
 
 
