@@ -20,7 +20,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _UNSURE = re.compile("[\x00\x01\x1c-\x1f\x85]")
 _MARK = " \x01"
 _MARKED_TOGETHER = 1_000
-_KEPT_PIECES = 900_000
+_KEPT_PIECES = 600_000
 _LONGEST_KEPT = 64
 _GROUP_CHARACTERS = 2_000_000
 

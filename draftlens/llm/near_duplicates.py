@@ -181,18 +181,24 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     ).dropDuplicates(["node"]).select("node", "size", "sketch", pair).select(
         F.col("pair.tokens").alias("token"), "size", "node", F.col("pair.places").alias("place"), "sketch"
     ).write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings").withColumn("root", F.col("node"))
     first.write.parquet(f"{folder}/first")
     shingles = sets.select("doc_id", "node", "shingles")
     first = spark.read.parquet(f"{folder}/first")
-    links, roots, near, turn = None, None, 1, 0
+    postings = spark.read.parquet(f"{folder}/postings")
+    roots, near, turn = first.select("node", F.col("node").alias("root")).limit(0), 1, 0
     while True:
-        apart = postings.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+        # Only tokens whose sets aren't all connected yet, and not all compared, go on.
+        rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
         apart = apart.where((F.col("low") != F.col("high")) & (F.col("n") > near)).select("token")
+        rooted.join(apart, "token").write.parquet(f"{folder}/open/{turn}")
+        rooted = spark.read.parquet(f"{folder}/open/{turn}")
+        if rooted.isEmpty():
+            return roots
+        postings = rooted.drop("root")
         far = near * (_FARTHER if turn else 2)
         pairs = (
-            postings.join(apart, "token")
-            .repartition("token")
+            rooted.repartition("token")
             .sortWithinPartitions("token", "size", "node")
             .select("token", "size", "node", "place", "root", "sketch")
             .mapInArrow(_pairs(near, far, percent), "a long, b long")
@@ -212,12 +218,7 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
                 .select("a", "b", "first", "second")
                 .mapInArrow(_verify(percent), "a long, b long")
             )
-            links = verified if links is None else links.union(verified)
-            roots = smallest_reachable(links, f"{folder}/roots/{turn}")
-            links = roots.toDF("a", "b")
-            postings = postings.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        elif apart.isEmpty():
-            return roots if roots is not None else first.select("node", F.col("node").alias("root")).limit(0)
+            roots = smallest_reachable(roots.toDF("a", "b").union(verified), f"{folder}/roots/{turn}")
         near, turn = far, turn + 1
 
 
