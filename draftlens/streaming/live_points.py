@@ -25,6 +25,7 @@ HISTORY_SCHEMA = (
     "clean_sheets int, goals_conceded int, bonus int, yellow_cards int, total_points int"
 )
 SCORES_SCHEMA = "league_id bigint, entry bigint, event int, live_points bigint, matches bigint"
+MATCHES_PER_FILE = 10_000
 _KEYS = ["league_id", "entry", "event"]
 
 
@@ -99,7 +100,10 @@ def run_stream_live_manager_points(spark: SparkSession, root: str) -> DataFrame:
     data = LeagueData.read(spark, root)
     write_table(starters(data), f"{base}/starters")
     starter_rows = read_table(spark, f"{base}/starters")
-    source = history_stream_source(spark, root, "player_history.parquet")
+    # A season's matches are few (about 26,000 rows); one task writes the files in kickoff order.
+    ordered = data.player_history.repartition(1).sortWithinPartitions("kickoff_time", "id")
+    ordered.write.option("maxRecordsPerFile", MATCHES_PER_FILE).parquet(f"{base}/matches")
+    source = history_stream_source(spark, f"{base}/matches")
     stream_live_points(
         spark, source, starter_rows, f"{base}/store", f"{base}/checkpoint"
     ).awaitTermination()
