@@ -316,3 +316,34 @@ def run_global_gameweek_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_points_quantiles(LeagueData.read(spark, root))
+
+
+def all_play_table(data: LeagueData) -> DataFrame:
+    """League tables in which every entry meets every rival in every gameweek.
+
+    Results come from how many entries scored each number of points, so no pair
+    of entries is formed however large a league is.
+    """
+    scores = data.manager_history.dropDuplicates(["entry", "event"]).select("entry", "event", "points").join(entries(data), "entry")
+    week = Window.partitionBy("league_id", "event")
+    below = week.orderBy("points").rowsBetween(Window.unboundedPreceding, -1)
+    counts = scores.groupBy("league_id", "event", "points").agg(F.count("*").alias("n")).select(
+        "league_id", "event", "points", "n", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("wins"), F.sum("n").over(week).alias("all")
+    )
+    table = (
+        scores.join(counts, ["league_id", "event", "points"])
+        .groupBy("league_id", "entry", "manager")
+        .agg(
+            F.sum("wins").alias("wins"),
+            F.sum(F.col("n") - 1).alias("draws"),
+            F.sum(F.col("all") - F.col("n") - F.col("wins")).alias("losses"),
+        )
+        .withColumn("win_share", ratio(F.col("wins") + F.col("draws") / 2, F.col("wins") + F.col("draws") + F.col("losses")))
+    )
+    return average_rank(table, "win_share", ["league_id"], "place").select(
+        "league_id", "entry", "manager", "wins", "draws", "losses", "win_share", "place"
+    )
+
+
+def run_all_play_table(spark: SparkSession, root: str) -> DataFrame:
+    return all_play_table(LeagueData.read(spark, root))

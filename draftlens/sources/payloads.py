@@ -26,6 +26,14 @@ REQUIRED_KEYS = {
     "entry/history": "history",
 }
 
+# The same for the documents of a full crawl of leagues and their squads.
+CRAWL_KEYS = REQUIRED_KEYS | {
+    "league/details": "league",
+    "draft/league/transactions": "transactions",
+    "draft/choices": "choices",
+    "entry/event": "picks",
+}
+
 # Typed layouts of the sections that become tables.
 ELEMENT_STATUS_TYPE = (
     "array<struct<element bigint, owner bigint, status string, in_accepted_trade boolean>>"
@@ -52,11 +60,10 @@ def parsed(payloads: DataFrame) -> DataFrame:
     )
 
 
-def required_key(endpoint: str | Column = "endpoint") -> Column:
-    e = F.col(endpoint) if isinstance(endpoint, str) else endpoint
+def required_key(keys: dict[str, str] = REQUIRED_KEYS) -> Column:
     expr = None
-    for name, key in REQUIRED_KEYS.items():
-        expr = (F.when if expr is None else expr.when)(e == F.lit(name), F.lit(key))
+    for name, key in keys.items():
+        expr = (F.when if expr is None else expr.when)(F.col("endpoint") == F.lit(name), F.lit(key))
     return expr
 
 
@@ -64,9 +71,9 @@ def is_object() -> Column:
     return F.col("_top").isNotNull()
 
 
-def is_accepted() -> Column:
+def is_accepted(keys: dict[str, str] = REQUIRED_KEYS) -> Column:
     """Body is a JSON object holding its endpoint's required key (case-sensitive)."""
-    key = required_key()
+    key = required_key(keys)
     return F.coalesce(is_object() & F.array_contains(F.map_keys("_top"), key), F.lit(False))
 
 
@@ -81,7 +88,7 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_payloads(payloads: DataFrame, keys: dict[str, str] = REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): accepted keep their parsed body; rejected carry a reason.
 
     A rejected payload is 'not_object' when its body is not a JSON object
@@ -89,11 +96,11 @@ def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     required key. Rejects go to their own frame; they never
     stand in for an earlier payload and never reach an unpacked table.
     """
-    p = parsed(payloads).withColumn("_ok", is_accepted())
+    p = parsed(payloads).withColumn("_ok", is_accepted(keys))
     accepted = p.where(F.col("_ok")).drop("_ok")
     rejected = p.where(~F.col("_ok")).select(
         "file_name", "endpoint", "league_id", "fetched_at", "body",
-        F.when(is_object() | required_key().isNull(), F.lit("missing_key")).otherwise(F.lit("not_object")).alias("reason"),
+        F.when(is_object() | required_key(keys).isNull(), F.lit("missing_key")).otherwise(F.lit("not_object")).alias("reason"),
     )
     return accepted, rejected
 

@@ -12,6 +12,11 @@ LEAGUE_TABLES = (
     "manager_history",
     "transactions",
     "raw_payloads",
+    "trades",
+    "waiver_orders",
+    "captain_squads",
+    "csv_extracts",
+    "season_payloads",
 )
 TABLES = SEASON_TABLES + LEAGUE_TABLES
 
