@@ -19,7 +19,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: The mark between pieces, and characters that Python and the tokenizers disagree on as white space.
 _UNSURE = re.compile("[\x00\x01\x1c-\x1f\x85]")
 _MARK = " \x01"
-_MARKED_TOGETHER = 1_000
+_MARKED_TOGETHER = 200
 _KEPT_PIECES = 600_000
 _LONGEST_KEPT = 64
 _GROUP_CHARACTERS = 2_000_000
