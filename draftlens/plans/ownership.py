@@ -181,6 +181,10 @@ def current_ownership(data: LeagueData) -> DataFrame:
     Only the latest gameweek's matches are paired with the leagues, so the
     product stays one gameweek wide.
     """
+    return data.derived("current_ownership", lambda: _current_ownership(data))
+
+
+def _current_ownership(data: LeagueData) -> DataFrame:
     history = history_rows(data)
     last = history.select(F.max("event")).scalar()
     latest = history.where(F.col("event") == last)

@@ -19,12 +19,10 @@ LEAGUES_PER_TASK = 20
 
 
 def latest_squads(data: LeagueData) -> DataFrame:
-    """One row per (manager, event): the latest fetch's ``fetched_at``, picks and subs."""
+    """One row per (manager, event): the latest fetch's ``fetched_at`` and picks."""
     return data.derived(
         "latest_squads",
-        lambda: latest_per_key(
-            data.gw_squads, ["manager", "event"], "fetched_at", ["picks", "subs"]
-        ),
+        lambda: latest_per_key(data.gw_squads, ["manager", "event"], "fetched_at", ["picks"]),
     )
 
 

@@ -4,13 +4,15 @@ returns a small table describing what it wrote."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.plans import charts, draft, lineup, managers, ownership, players, transfers
-from draftlens.plans.squads import latest_squads
+from draftlens.plans.squads import latest_squads, owned_match_rows
 from draftlens.session import run_dir
 from draftlens.sources import payloads as P
 from draftlens.sources.sinks import read_table, write_archive, write_table
@@ -19,6 +21,21 @@ from draftlens.sources.tables import LeagueData
 # Endpoints the landing stage handles; the others belong to other ingest jobs.
 LANDED_ENDPOINTS = ["league/element-status", "draft/league/trades", "pl/event-status", "game"]
 
+# Tables of a stage that are written at the same time.
+WRITTEN_AT_ONCE = 4
+
+
+def _write_all(tables: dict[str, Callable[[], DataFrame]]) -> None:
+    """Write tables that don't need each other to their paths, a few at a time.
+
+    Spark runs the jobs side by side, so a table with few tasks left doesn't
+    keep the other cores waiting. The first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(WRITTEN_AT_ONCE) as pool:
+        writes = [pool.submit(lambda path, build: write_table(build(), path), *table) for table in tables.items()]
+    for write in writes:
+        write.result()
+
 
 def land_payloads(payloads: DataFrame, out: str) -> DataFrame:
     """Validate, archive, unpack and quarantine one batch of landed payloads.
@@ -26,21 +43,27 @@ def land_payloads(payloads: DataFrame, out: str) -> DataFrame:
     Writes ``archive`` (accepted payloads as JSON by endpoint),
     ``element_status``, ``trades`` (one row per trade), ``trade_items``,
     ``snapshots`` (game and event-status payloads, whole) and
-    ``quarantine`` (rejects with their reason). Returns one row per payload
+    ``quarantine`` (rejects with their reason). The payloads are read and
+    parsed once, into ``_shared/parsed`` with a folder per endpoint, and each
+    table is built from the folders it needs. Returns one row per payload
     with whether it was accepted and how many table rows it yielded.
     """
-    mine = payloads.where(F.col("endpoint").isin(LANDED_ENDPOINTS))
+    parsed = P.parsed(payloads.where(F.col("endpoint").isin(LANDED_ENDPOINTS))).drop("_top")
+    write_table(parsed, f"{out}/_shared/parsed", ["endpoint"])
+    mine = read_table(payloads.sparkSession, f"{out}/_shared/parsed", parsed.schema)
     accepted, rejected = P.split_payloads(mine)
     write_archive(accepted, f"{out}/archive")
-    write_table(P.element_status_rows(mine), f"{out}/element_status")
-    write_table(P.trade_rows(mine), f"{out}/trades")
-    write_table(P.trade_item_rows(mine), f"{out}/trade_items")
-    write_table(P.snapshot_rows(mine), f"{out}/snapshots")
-    write_table(rejected, f"{out}/quarantine")
+    _write_all({
+        f"{out}/element_status": lambda: P.element_status_rows(mine),
+        f"{out}/trades": lambda: P.trade_rows(mine),
+        f"{out}/trade_items": lambda: P.trade_item_rows(mine),
+        f"{out}/snapshots": lambda: P.snapshot_rows(mine),
+        f"{out}/quarantine": lambda: rejected,
+    })
 
     def list_size(key: str):
         items = F.try_variant_get(F.col("_v"), f"$.{key}", "array<variant>")
-        return F.coalesce(F.size(items), F.lit(0))
+        return F.coalesce(F.array_size(items), F.lit(0))
 
     counted = accepted.select(
         "file_name", "endpoint", "league_id", F.lit(True).alias("accepted"),
@@ -64,10 +87,11 @@ def run_land_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, f"{out}/summary")
 
 
-def _pin(data: LeagueData, key: str, frame: DataFrame, path: str) -> None:
-    """Write a frame many reports share and use the written table from then on."""
-    write_table(frame, path)
-    data.use(key, read_table(data.spark, path))
+def _pin(data: LeagueData, shared: dict[str, tuple]) -> None:
+    """Write frames many reports share (path: key, report) and use the written tables from then on."""
+    _write_all({path: partial(report, data) for path, (_, report) in shared.items()})
+    for path, (key, _) in shared.items():
+        data.use(key, read_table(data.spark, path))
 
 
 def _written_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -101,29 +125,26 @@ LEAGUE_REPORTS = {
 def build_league_reports(data: LeagueData, out: str) -> dict[str, str]:
     """Write every league report for all leagues in one run; returns report paths.
 
-    The latest squads, the deduplicated league transactions, the manager
-    summary and the ownership history feed many reports, so they are
+    Tables that feed several reports (the latest squads with their players'
+    matches, the league transactions, and four of the reports themselves) are
     written first and read back: later reports start from those tables
     instead of recomputing them, and a lost executor only repeats work
     since the last written table.
     """
-    _pin(data, "latest_squads", latest_squads(data), f"{out}/_shared/latest_squads")
-    _pin(
-        data, "league_transactions", transfers.league_transactions(data),
-        f"{out}/_shared/league_transactions",
-    )
-    _pin(data, ("manager_summary", False), managers.manager_summary(data), f"{out}/manager_summary")
-    _pin(data, "ownership_history", ownership.ownership_history(data), f"{out}/ownership_history")
-    written = {
-        "manager_summary": f"{out}/manager_summary",
-        "ownership_history": f"{out}/ownership_history",
-    }
-    for name, report in LEAGUE_REPORTS.items():
-        if name in written:
-            continue
-        path = f"{out}/{name}"
-        write_table(report(data), path)
-        written[name] = path
+    written = {name: f"{out}/{name}" for name in LEAGUE_REPORTS}
+    _pin(data, {
+        f"{out}/_shared/latest_squads": ("latest_squads", latest_squads),
+        f"{out}/_shared/league_transactions": ("league_transactions", transfers.league_transactions),
+    })
+    _pin(data, {
+        f"{out}/_shared/owned_match_rows": ("owned_match_rows", owned_match_rows),
+        written["manager_summary"]: (("manager_summary", False), managers.manager_summary),
+        written["ownership_history"]: ("ownership_history", ownership.ownership_history),
+        written["current_ownership"]: ("current_ownership", ownership.current_ownership),
+    })
+    _pin(data, {written["draft_picks_annotated"]: ("draft_picks_annotated", draft.draft_picks_annotated)})
+    shared = {"manager_summary", "ownership_history", "current_ownership", "draft_picks_annotated"}
+    _write_all({written[name]: partial(report, data) for name, report in LEAGUE_REPORTS.items() if name not in shared})
     return written
 
 
@@ -142,12 +163,9 @@ CHART_TABLES = {
 
 def build_chart_tables(data: LeagueData, out: str) -> dict[str, str]:
     """Write the tables behind the league charts from one written manager summary."""
-    _pin(data, ("manager_summary", False), managers.manager_summary(data), f"{out}/_shared/manager_summary")
-    written = {}
-    for name, table in CHART_TABLES.items():
-        path = f"{out}/{name}"
-        write_table(table(data), path)
-        written[name] = path
+    _pin(data, {f"{out}/_shared/manager_summary": (("manager_summary", False), managers.manager_summary)})
+    written = {name: f"{out}/{name}" for name in CHART_TABLES}
+    _write_all({written[name]: partial(table, data) for name, table in CHART_TABLES.items()})
     return written
 
 

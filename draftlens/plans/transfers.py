@@ -25,13 +25,14 @@ ACCEPTED = "a"
 def league_transactions(data: LeagueData) -> DataFrame:
     """Transactions once per id, of league entries, with league_id and manager.
 
-    Rows sharing an id are copies from re-downloads; ``dropDuplicates`` on
-    the id is a partial aggregation, so copies collapse before the shuffle.
+    Rows sharing an id are copies from re-downloads, of one entry and gameweek.
+    The rows are shuffled once, by entry: that serves removing the copies, the
+    join to the league entries and every count per entry and gameweek.
     Transactions of entries outside league_entries are dropped.
     """
 
     def build() -> DataFrame:
-        once = data.transactions.dropDuplicates(["id"])
+        once = data.transactions.repartition("entry").dropDuplicates(["entry", "event", "id"])
         return once.join(entries(data), "entry")
 
     return data.derived("league_transactions", build)
@@ -223,7 +224,7 @@ def trade_summary(data: LeagueData) -> DataFrame:
         ["offered_entry", "received_entry", "state", "tradeitems"],
     )
     accepted = F.col("state") == F.lit(TRADE_ACCEPTED)
-    moved = F.coalesce(F.size("tradeitems"), F.lit(0))
+    moved = F.coalesce(F.array_size("tradeitems"), F.lit(0))
     sides = trades.select(
         "league_id", "id", "state",
         F.explode(F.array(

@@ -51,7 +51,11 @@ def parsed(payloads: DataFrame) -> DataFrame:
 
     The parser stops after the first value, so the body is parsed as a member
     of an object: text after it makes the whole invalid or adds members.
+    Payloads that have ``_v`` already, as read back from a written table, aren't
+    parsed again.
     """
+    if "_v" in payloads.columns:
+        return payloads.withColumn("_top", F.try_variant_get("_v", "$", "map<string,variant>"))
     whole = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":0}')))
     members = F.map_keys(F.try_variant_get("_whole", "$", "map<string,variant>"))
     v = F.when(F.array_size(members) == 2, F.try_variant_get("_whole", "$.body", "variant"))
