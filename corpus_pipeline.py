@@ -8,49 +8,71 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import find_contamination
 from draftlens.llm.near_duplicates import join_near_duplicates
 from draftlens.llm.packing import pack_documents
 from draftlens.llm.passages import remove_repeats
-from draftlens.llm.quality_rules import judge_documents
+from draftlens.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from draftlens.session import run_dir
 
 
+def _row_key() -> Column:
+    """A hash of id and text, never null: rows share it only if they are the same document twice.
+
+    What is judged is the text, so such rows always get the same verdict, and
+    the key stays the same if a lost task reads them again.
+    """
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with their rows' keys for ids, which may be null or repeated themselves."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, with the columns of ``docs`` in their order."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose keys are the ids of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("row_key"))
+    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(docs.columns)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that learned quality rules reject."""
-    judged = judge_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, judged.where(~F.col("kept")))
+    rules = learn_rules(text_statistics(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _without(docs, apply_rules(text_statistics(_keyed(docs)), rules).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    joined = join_near_duplicates(docs, run_dir(spark, "near_duplicates"))
-    return _without(docs, joined.where(F.col("doc_id") != F.col("component_id")))
+    """Keep one row of each group of near duplicates, the one with the smallest id; a null id comes last."""
+    joined = join_near_duplicates(_keyed(docs), run_dir(spark, "near_duplicates"))
+    groups = joined.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    keyed = docs.withColumn("row_key", _row_key())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first)
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 or more words that occur elsewhere; other documents keep their text as it is.
 
-    Documents of which nothing is left are dropped.
+    Documents of which nothing is left are dropped. The other columns travel with
+    each text, so no row depends on its id.
     """
-    changed = remove_repeats(docs, window=50).where(F.size("removed") > 0).select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    cut = docs.join(changed, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)})
-    return cut.where(F.col("kept_text").isNull() | (F.length("kept_text") > 0)).select(docs.columns)
+    row = F.struct(*(name for name in docs.columns if name != "text")).alias("doc_id")
+    found = remove_repeats(docs.select(row, "text"), window=50, respace=False)
+    cut, length = F.size("removed") > 0, F.length("kept_text")
+    columns = {name: F.col("doc_id")[name] for name in docs.columns if name != "text"} | {"text": F.col("kept_text")}
+    columns["n_chars"] = F.when(cut, length.cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return found.where(~cut | (length > 0)).select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_contamination(docs, benchmark, run_dir(spark, "word_index"), shortest=10)
+    found = find_contamination(_keyed(docs), benchmark, run_dir(spark, "word_index"), shortest=10)
     return _without(docs, found.where("n_hit > 0"))
 
 

@@ -10,7 +10,7 @@ from draftlens.llm.repeats import SENT, Repeats, segmented, texts_of
 from draftlens.llm.words import split_words
 
 
-def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, respace: bool = True) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also start anywhere else.
 
     Reference blocks of (``window`` + 1) / 2 words are taken one after another
@@ -23,7 +23,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; words are split at ASCII white space.
     Returns for each row ``doc_id``, ``n_words``, ``removed`` (spans of words,
     ``start`` and ``end`` after the last) and ``kept_text``, the other words joined
-    by one space. Null and short texts lose nothing. The texts are shuffled once.
+    by one space. Null and short texts lose nothing. Without ``respace``, texts that
+    lose nothing stay exactly as they are. The texts are shuffled once.
     """
     block = (window + 1) // 2
     docs, segments = segmented(docs)
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             steps = np.zeros(len(words) + 1, np.int64)
             np.add.at(steps, starts, 1)
             np.add.at(steps, starts + window, -1)
-            out.append(_without(ids, texts, words.bounds, np.cumsum(steps)[:-1] > 0))
+            out.append(_without(ids, texts, words.bounds, np.cumsum(steps)[:-1] > 0, respace))
         return pa.concat_tables(out)
 
     own = docs.groupBy("segment")
@@ -77,7 +78,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     )
 
 
-def _without(ids: pa.Array, texts: pa.Array, bounds: np.ndarray, gone: np.ndarray) -> pa.Table:
+def _without(ids: pa.Array, texts: pa.Array, bounds: np.ndarray, gone: np.ndarray, respace: bool) -> pa.Table:
     """Texts without the words that are ``gone``."""
     edges = np.concatenate([[False], gone[1:] != gone[:-1]]) if len(gone) else gone
     edges[bounds[:-1][bounds[:-1] < len(gone)]] = True
@@ -89,6 +90,9 @@ def _without(ids: pa.Array, texts: pa.Array, bounds: np.ndarray, gone: np.ndarra
     start, end = (first - bounds[owner]).astype(np.int32), (last - bounds[owner]).astype(np.int32)
     kept = []
     for row, text in enumerate(texts.cast(pa.binary())):
+        if not respace and own[row] == own[row + 1]:
+            kept.append(text.as_py())
+            continue
         words = (text.as_py() or b"").split()
         for i in range(own[row + 1] - 1, own[row] - 1, -1):
             del words[start[i] : end[i]]

@@ -218,9 +218,13 @@ def base_failed(fewest_words: int = 10, most_repeated: int = 20) -> Column:
     return (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
 
 
+def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``statistics`` with ``base_failed`` and ``kept``."""
+    judged = statistics.withColumn("base_failed", base_failed())
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics of every document with ``base_failed`` and ``kept``, by rules learned from ``labels``."""
     statistics = text_statistics(docs)
-    rules = learn_rules(statistics, labels)
-    judged = statistics.withColumn("base_failed", base_failed())
-    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return apply_rules(statistics, learn_rules(statistics, labels))

@@ -53,3 +53,20 @@ def test_each_stage_takes_effect(spark, tables):
     for row in sorted(corpus_pipeline.run(spark, tables).collect(), key=lambda r: (r.doc_id, r.start)):
         packed.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     assert packed == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for key, text in texts.items()}
+
+
+def test_repeated_and_missing_ids(spark, tables):
+    # Made-up rows: (id, text, whether and as what the text must come out).
+    shared, leak = _words(5000, 60), _words(9000, 12)
+    rows = [
+        (1, _words(100, 90), _words(100, 90)), (1, _words(100, 90), None),  # one row twice
+        (2, _words(1000, 70) + " " + shared, _words(1000, 70)), (2, _words(2000, 70) + " " + shared, _words(2000, 70)),
+        (2, _words(2500, 70), _words(2500, 70)),  # three texts under one id
+        (None, "too short", None), (None, _words(100, 89), None), (None, _words(3000, 50) + " " + leak, None),
+        (None, _words(4000, 70), _words(4000, 70)), (None, _words(4500, 70), _words(4500, 70)), (None, _words(4500, 70), None),
+    ]
+    docs = spark.createDataFrame([(key, text, "en", "web", len(text)) for key, text, _ in rows], _DOCS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, tables).collect(), docs.schema)
+    found = sorted((str(r.doc_id), r.text, r.n_chars) for r in docs.collect())
+    assert found == sorted((str(key), out, len(out)) for key, _, out in rows if out)
