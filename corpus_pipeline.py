@@ -18,6 +18,9 @@ from draftlens.llm.passages import remove_repeats
 from draftlens.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from draftlens.session import run_dir
 
+#: Words of the shortest benchmark item that shows a leak.
+SHORTEST_LEAK = 5
+
 
 def _row_key() -> Column:
     """A hash of id and text, never null: rows share it only if they are the same document twice.
@@ -70,9 +73,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Items of fewer than ``SHORTEST_LEAK`` words don't count: "yes" or "in the same
+    year" stand in many texts that never saw the benchmark.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_contamination(_keyed(docs), benchmark, run_dir(spark, "word_index"), shortest=10)
+    found = find_contamination(_keyed(docs), benchmark, run_dir(spark, "word_index"), shortest=SHORTEST_LEAK)
     return _without(docs, found.where("n_hit > 0"))
 
 

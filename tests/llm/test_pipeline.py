@@ -70,3 +70,13 @@ def test_repeated_and_missing_ids(spark, tables):
         docs = spark.createDataFrame(stage(spark, docs, tables).collect(), docs.schema)
     found = sorted((str(r.doc_id), r.text, r.n_chars) for r in docs.collect())
     assert found == sorted((str(key), out, len(out)) for key, _, out in rows if out)
+
+
+def test_short_benchmark_items_are_leaks_unless_very_short(spark):
+    # Made-up questions of eight, five and four words.
+    items = ["Which river runs through the city of Ulm?", "Who painted the blue horses?", "In the same year"]
+    folder = tempfile.mkdtemp(prefix="draftlens-test-")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    texts = [f"{_words(0, 30)} {item} {_words(50, 30)}" for item in [*items, "which river runs through Ulm"]]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in enumerate(texts)], _DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()) == [2, 3]
