@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, remove duplicates, decontaminate and pack.
 
 Every stage takes what the one before it kept, written as Parquet, so a lost
-executor never costs more than the stage that runs.
+executor never costs more than the stage that runs. The last one writes its
+sequences itself, in buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import find_contamination
 from draftlens.llm.near_duplicates import join_near_duplicates
-from draftlens.llm.packing import pack_documents
+from draftlens.llm.packing import pack_documents, write_buckets
 from draftlens.llm.passages import remove_repeats
 from draftlens.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from draftlens.session import run_dir
@@ -84,8 +85,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into training sequences without padding."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    """Encode the documents and cut them into training sequences without padding, in buckets of equal length."""
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return write_buckets(pieces, run_dir(spark, "packing"))
 
 
 STAGES = [
@@ -98,10 +100,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the training sequences."""
+    """Apply all stages to the documents of ``sf_dir``; returns the training sequences, read from their buckets."""
     folder = run_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
+    *first, (_, last) = STAGES
+    for number, (_, stage) in enumerate(first):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return last(spark, docs, sf_dir)

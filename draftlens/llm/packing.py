@@ -79,6 +79,10 @@ def _pieces(keys: pa.Array, rows: list[int], whole: list[bytes], longest: int) -
     )
 
 
-def write_buckets(pieces: DataFrame, folder: str) -> None:
-    """Write the sequences with a folder for each length, the bucket a batch is drawn from."""
-    pieces.write.partitionBy("length").parquet(folder)
+def write_buckets(pieces: DataFrame, folder: str) -> DataFrame:
+    """Write the sequences with a folder for each length, the bucket a batch is drawn from, and read them back.
+
+    A filter on ``length`` then reads that bucket alone.
+    """
+    pieces.write.option("compression", "zstd").partitionBy("length").parquet(folder)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(folder).select(pieces.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import find_contamination
 from draftlens.llm.near_duplicates import join_near_duplicates
-from draftlens.llm.packing import pack_documents
+from draftlens.llm.packing import pack_documents, write_buckets
 from draftlens.llm.passages import remove_repeats
 from draftlens.llm.quality_rules import judge_documents
 from draftlens.llm.resampling import resample_documents
@@ -36,9 +36,9 @@ def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its training sequence and checksum."""
+    """Every piece of every document, with its training sequence and checksum, from the buckets of equal length."""
     pieces = pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=1)
-    return pieces.select(
+    return write_buckets(pieces, run_dir(spark, "packing")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

@@ -7,9 +7,12 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from draftlens.llm.packing import pack_documents
+from draftlens.llm.queries import run_packing
 from draftlens.llm.token_counts import count_tokens
 from draftlens.llm.token_files import read_token_files, write_token_files
 
@@ -74,6 +77,20 @@ def test_pieces_are_powers_of_two_and_join_to_whole_documents(spark, docs):
     assert pack_documents(docs.limit(0), _vocabulary("word_bpe_49k.json"), end_id=1).count() == 0
 
 
+def test_sequences_come_from_buckets_of_equal_length(spark, docs):
+    folder = tempfile.mkdtemp(prefix="draftlens-test-")
+    docs.withColumns({"lang": F.lit("en"), "n_chars": F.length("text")}).write.parquet(f"{folder}/documents.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = pack_documents(docs, _vocabulary("word_bpe_49k.json"), end_id=1)
+    rows = lambda found: sorted((str(r.doc_id), r.start, r.length, r.doc_tokens) for r in found)
+    for packed in run_packing(spark, folder), corpus_pipeline.pack_sequences(spark, documents, folder):
+        found = packed.withColumn("file", F.input_file_name()).collect()
+        assert rows(found) == rows(pieces.collect()) and len({r.sequence_id for r in found}) == len(found)
+        assert all(f"/length={r.length}/" in r.file for r in found)
+    empty = corpus_pipeline.pack_sequences(spark, documents.limit(0), folder)
+    assert empty.count() == 0 and empty.dtypes == pieces.dtypes
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 100])
 def test_separators_are_stitched_across_blocks(spark, block):
     files = {"closed": [4, 0, 0, 5, 6, 7, 8, 9, 1, 2, 0], "open": [3, 3, 0, 3, 3, 3, 3], "none": [1] * 9, "empty": []}
