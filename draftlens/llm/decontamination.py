@@ -70,12 +70,12 @@ def find_passages(
     A passage is any ``window`` consecutive words of an item, or all words of a
     shorter one; items of fewer than ``shortest`` words aren't searched for. The search starts at the passage's rarest word of a segment and
     keeps the places where every other word has a posting at its own distance.
-    With ``slop``, each word may stand up to that many words from its exact
-    place, in the same document: a proximity match.
+    In a proximity match, each word may stand up to ``slop`` words from its place
+    behind a common start, in the same document.
 
-    Returns a row for every document: ``doc_id``, ``n_words`` and ``matches``, the
-    spans of words (``start``, ``end`` after the last) in which passages of an item
-    occur. Items are searched in blocks of bounded size, which are broadcast.
+    Returns a row for every document: ``doc_id``, ``n_words``, ``matches``, the spans
+    of words (``start``, ``end`` after the last) in which passages of an item occur,
+    and ``near``, the same for proximity matches, with ``slop`` words on both sides. Items are searched in blocks of bounded size, which are broadcast.
     """
     key = benchmark.select("item_id").schema[0].dataType.simpleString()
     ids = index.select("doc_ids").schema[0].dataType.elementType.simpleString()
@@ -88,16 +88,20 @@ def find_passages(
         found.append(
             index.mapInArrow(
                 _search(part.toArrow(), window, slop, shortest),
-                f"segment string, row int, doc_id {ids}, n_words long, matches {_MATCHES.format(key)}",
+                f"segment string, row int, doc_id {ids}, n_words long, matches {_MATCHES.format(key)}, near {_MATCHES.format(key)}",
             )
         )
     if blocks > 1:
         found = [
             reduce(DataFrame.unionAll, found)
             .groupBy("segment", "row")
-            .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+            .agg(
+                F.first("doc_id").alias("doc_id"),
+                F.first("n_words").alias("n_words"),
+                *(F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "near")),
+            )
         ]
-    return found[0].select("doc_id", "n_words", "matches")
+    return found[0].select("doc_id", "n_words", "matches", "near")
 
 
 def _search(items: pa.Table, window: int, slop: int, shortest: int):
@@ -117,6 +121,14 @@ def _search(items: pa.Table, window: int, slop: int, shortest: int):
             passages.append((both[:, 0], both[:, 1:]))
     item_ids = items["item_id"].combine_chunks()
 
+    def listed(spans: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        doc, item, start, end = spans
+        matches = pa.StructArray.from_arrays(
+            [pa.array((start - bounds[doc]).astype(np.int32)), pa.array((end - bounds[doc]).astype(np.int32)), item_ids.take(pa.array(item))],
+            ["start", "end", "item_id"],
+        )
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(bounds))).astype(np.int32)), matches)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -125,23 +137,20 @@ def _search(items: pa.Table, window: int, slop: int, shortest: int):
                     np.frombuffer(part.as_buffer(), kind) for part, kind in zip(parts, ("<u4", "<u8", "<u4", "<u4"))
                 )
                 bounds = bounds.astype(np.int64)
-                spans = _spans(passages, vocabulary, bounds, own, counts.astype(np.int64), positions, slop)
-                doc, item, start, end = spans
-                matches = pa.StructArray.from_arrays(
-                    [pa.array((start - bounds[doc]).astype(np.int32)), pa.array((end - bounds[doc]).astype(np.int32)), item_ids.take(pa.array(item))],
-                    ["start", "end", "item_id"],
-                )
+                postings = bounds, own, counts.astype(np.int64), positions
+                matches = listed(_spans(passages, vocabulary, *postings, 0), bounds)
+                near = listed(_spans(passages, vocabulary, *postings, slop), bounds) if slop else matches
                 n = len(bounds) - 1
-                lists = pa.array(np.searchsorted(doc, np.arange(n + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([segment.as_py()] * n, pa.string()),
                         pa.array(np.arange(n, dtype=np.int32)),
                         doc_ids.values,
                         pa.array(np.diff(bounds)),
-                        pa.ListArray.from_arrays(lists, matches),
+                        matches,
+                        near,
                     ],
-                    ["segment", "row", "doc_id", "n_words", "matches"],
+                    ["segment", "row", "doc_id", "n_words", "matches", "near"],
                 )
 
     return search
@@ -170,17 +179,22 @@ def _spans(passages, vocabulary, bounds, own, counts, positions, slop):
             anchor = positions[first[place[terms[passage, offset]]] + nth].astype(np.int64)
             doc = np.searchsorted(bounds, anchor, "right") - 1
             start = anchor - offset
-            for k in np.argsort(rarity[alive].mean(0)):
-                base = place[terms[passage, k]].astype(np.int64) << 32
-                low = np.maximum(start + k - slop, bounds[doc])
-                high = np.minimum(start + k + slop, bounds[doc + 1] - 1)
-                at = np.minimum(np.searchsorted(postings, base + low), len(postings) - 1)
-                kept = (low <= high) & (postings[at] >= base + low) & (postings[at] <= base + high)
-                passage, start, doc = passage[kept], start[kept], doc[kept]
+            # The rarest word may be out of place itself: what is left within twice the distance is tried from every start.
+            for reach in [2 * slop, slop] if slop else [0]:
+                if reach < 2 * slop:
+                    start = (start[:, None] + np.arange(-slop, slop + 1)).ravel()
+                    passage, doc = np.repeat(passage, 2 * slop + 1), np.repeat(doc, 2 * slop + 1)
+                for k in np.argsort(rarity[alive].mean(0)):
+                    base = place[terms[passage, k]].astype(np.int64) << 32
+                    low = np.maximum(start + k - reach, bounds[doc])
+                    high = np.minimum(start + k + reach, bounds[doc + 1] - 1)
+                    at = np.minimum(np.searchsorted(postings, base + low), len(postings) - 1)
+                    kept = (low <= high) & (postings[at] >= base + low) & (postings[at] <= base + high)
+                    passage, start, doc = passage[kept], start[kept], doc[kept]
             end = np.minimum(start + terms.shape[1] + slop, bounds[doc + 1])
             found.append(np.stack([doc, items[passage], np.maximum(start - slop, bounds[doc]), end], 1))
     spans = np.concatenate(found)
-    spans = spans[np.lexsort((spans[:, 2], spans[:, 1], spans[:, 0]))]
+    spans = spans[np.lexsort(spans.T[::-1])]
     if len(spans):
         same = (spans[1:, :2] == spans[:-1, :2]).all(1)
         new = np.concatenate([[True], ~same | (spans[1:, 2] > spans[:-1, 3])])
@@ -201,8 +215,10 @@ def covered_words(matches: Column) -> Column:
     return F.aggregate(spans, none, add, lambda done: done["total"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, folder: str, window: int = 10, shortest: int = 1) -> DataFrame:
-    """Index ``docs`` in ``folder`` and search it: ``doc_id``, ``n_words``, ``matches``, ``n_hit`` and ``items``."""
-    found = find_passages(build_index(docs, folder), benchmark, window, shortest=shortest)
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
-    return found.select("*", covered_words(F.col("matches")).alias("n_hit"), items.alias("items"))
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, folder: str, window: int = 10, slop: int = 0, shortest: int = 1
+) -> DataFrame:
+    """Index ``docs`` in ``folder`` and search it: ``doc_id``, ``n_words``, ``matches``, ``near``, ``n_hit``, ``items`` and ``near_items``."""
+    found = find_passages(build_index(docs, folder), benchmark, window, slop, shortest)
+    items = lambda matches: F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item_id"].cast("string"))))
+    return found.select("*", covered_words(F.col("matches")).alias("n_hit"), items("matches").alias("items"), items("near").alias("near_items"))

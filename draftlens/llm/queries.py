@@ -51,9 +51,9 @@ def run_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document are passages of the benchmark, and of which items."""
+    """How much of every document are passages of the benchmark, and of which items; and how many items nearly match."""
     docs, benchmark = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")
-    found = find_contamination(docs, benchmark, run_dir(spark, "word_index"))
+    found = find_contamination(docs, benchmark, run_dir(spark, "word_index"), slop=2)
     return found.select(
         "doc_id",
         "n_words",
@@ -61,6 +61,7 @@ def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 import pytest
@@ -49,6 +50,28 @@ def test_contamination(spark, docs):
     assert {k: v for k, v in found.items() if v[0]} == {6: (1, ["2"]), 7: (1, ["2"]), 9: (12, ["1"])}
 
 
+@pytest.mark.parametrize("slop", [1, 2])
+def test_proximity_matches_equal_brute_force(spark, slop):
+    draw = random.Random(slop)
+    texts = [[draw.choice("abcdefgh") for _ in range(draw.randrange(25))] for _ in range(150)]
+    items = [[draw.choice("abcdefgh") for _ in range(size)] for size in (3, 4, 5, 6, 8)]
+    expected = {}
+    for key, words in enumerate(texts):
+        for item, wanted in enumerate(items):
+            for passage in [wanted[i : i + 5] for i in range(max(1, len(wanted) - 4))]:
+                for start in range(-slop, len(words)):
+                    if all(word in words[max(0, start + k - slop) : max(0, start + k + slop + 1)] for k, word in enumerate(passage)):
+                        span = range(max(0, start - slop), min(len(words), start + len(passage) + slop))
+                        expected.setdefault((key, item), set()).update(span)
+    tables = [spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id"))]
+    found = {}
+    for row in find_contamination(*tables, _folder(), window=5, slop=slop).collect():
+        for match in row.near:
+            found.setdefault((row.doc_id, match.item_id), set()).update(range(match.start, match.end))
+        assert set(row["items"]) <= set(row.near_items)
+    assert found == expected and expected
+
+
 def test_archives_are_read_whole_in_any_ranges(spark):
     rows = [(i, None if i == 3 else f"http://a/{i}\n", "x" * 1200 if i % 2 else f"é{i}" * i) for i in range(40)] + [(None, "", None)]
     archives = write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), _folder())
