@@ -17,6 +17,7 @@ from draftlens.llm.token_counts import count_tokens
 from draftlens.llm.token_files import read_token_files, write_token_files
 from draftlens.llm.toxicity import score_toxicity, train_toxicity
 from draftlens.llm.warc import read_warc, write_warc
+from draftlens.llm.whitening import quantized, whiten_vectors
 from draftlens.session import run_dir
 
 
@@ -110,3 +111,9 @@ def run_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return join_near_duplicates(_table(spark, sf_dir, "documents"), run_dir(spark, "near_duplicates"), width=4, percent=85)
+
+
+def run_embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's eight strongest components, uncorrelated and of variance one."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", quantized("embedding", 1024, offset=100_000).alias("x"))
+    return whiten_vectors(vectors, run_dir(spark, "whitening"))
