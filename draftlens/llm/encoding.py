@@ -32,9 +32,9 @@ def read_vocabulary(path: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str, short: bool = False) -> Encoder:
+def encoder(vocabulary: str, short: bool = False, special_tokens: bool = False) -> Encoder:
     """The encoder of a Python worker, which later tasks find with the words of earlier ones."""
-    return Encoder(vocabulary, short)
+    return Encoder(vocabulary, short, special_tokens)
 
 
 class Encoder:
@@ -43,16 +43,20 @@ class Encoder:
     The tokenizer must cut texts at white space, as byte-level and word-level
     BPE tokenizers do. Ids come as bytes: unsigned integers of two bytes if
     ``short`` (for vocabularies up to 65,536), else of four. Names of special
-    tokens inside a text are ordinary text. Memory is bounded: when the kept
-    pieces exceed a fixed number, those not met since the last time are dropped.
+    tokens inside a text are ordinary text, unless ``special_tokens`` is set: then
+    each becomes its own id, so that a text can hold an end-of-document id.
+    Memory is bounded: when the kept pieces exceed a fixed number, those not met
+    since the last time are dropped.
     """
 
-    def __init__(self, vocabulary: str, short: bool = False):
+    def __init__(self, vocabulary: str, short: bool = False, special_tokens: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
+        names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = os.path.commonprefix(names) if special_tokens and names else None
         self._dtype = np.dtype("<u2" if short else "<u4")
         self._known: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
@@ -109,7 +113,7 @@ class Encoder:
         self._learn(list(new.difference(alone)))
         known.update(zip(alone, self._ids(alone)))
         for text, parts in zip(texts, cut):
-            if "\x00" in text or unsure and not unsure.isdisjoint(parts):
+            if "\x00" in text or self._special is not None and self._special in text or unsure and not unsure.isdisjoint(parts):
                 yield from self._ids([text])
             else:
                 yield b"".join(map(known.__getitem__, parts))

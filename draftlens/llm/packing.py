@@ -21,7 +21,9 @@ def cut_lengths(size: int, longest: int) -> list[int]:
     return [longest] * (size // longest) + [1 << b for b in range(rest.bit_length())[::-1] if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, end_id: int, longest: int = 2048, special_tokens: bool = False
+) -> DataFrame:
     """Encode whole texts and cut each into sequences of binary lengths.
 
     A document of 2,500 ids becomes sequences of 2048, 256, 128, 64 and 4. Each
@@ -30,7 +32,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, longest: int =
     ``length``, the bucket. ``longest`` must be a power of two.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each
-    document ends with ``end_id``, and a null or empty text is that id alone.
+    document ends with ``end_id``, and a null or empty text is that id alone. Names
+    of special tokens in a text are ordinary text, unless ``special_tokens`` is set.
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before
     it), ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` (unique) and ``offset`` (always 0). It is one pass over the
@@ -39,7 +42,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, longest: int =
     source = read_vocabulary(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = encoder(source).encode, np.array([end_id], "<u4").tobytes()
+        ids_of, end = encoder(source, special_tokens=special_tokens).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[int] = []
             whole: list[bytes] = []

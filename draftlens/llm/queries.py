@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import find_contamination
+from draftlens.llm.full_sequences import fill_sequences
 from draftlens.llm.near_duplicates import join_near_duplicates
 from draftlens.llm.packing import pack_documents, write_buckets
 from draftlens.llm.passages import remove_repeats
@@ -32,18 +33,25 @@ def _vocabulary(name: str) -> str:
 def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place, length and checksum of every document, read back from written token files."""
     folder = run_dir(spark, "token_files")
-    write_token_files(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder, end_id=2)
+    write_token_files(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder, end_id=2, special_tokens=True)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its training sequence and checksum, from the buckets of equal length."""
-    pieces = pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=1)
+    pieces = pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=1, special_tokens=True)
     return write_buckets(pieces, run_dir(spark, "packing")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
+def run_full_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document, with its place in the fewest sequences found."""
+    docs = _table(spark, sf_dir, "documents")
+    pieces = fill_sequences(docs, _vocabulary("word_bpe_49k.json"), 1, run_dir(spark, "sequences"), special_tokens=True)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def run_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place and length of every document found in flat token files by their separators."""
     folder = run_dir(spark, "token_counts")

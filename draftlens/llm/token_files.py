@@ -24,14 +24,21 @@ _INDEX = "ids string, offsets string, documents string, first_id long, n_documen
 
 
 def write_token_files(
-    docs: DataFrame, vocabulary: str, folder: str, end_id: int, short: bool = True, partitions: int | None = None
+    docs: DataFrame,
+    vocabulary: str,
+    folder: str,
+    end_id: int,
+    short: bool = True,
+    partitions: int | None = None,
+    special_tokens: bool = False,
 ) -> DataFrame:
     """Encode whole texts and write them to ``folder`` in ascending order of ``doc_id``.
 
     ``docs`` needs ``doc_id`` (an integer) and ``text``; other columns are
     ignored. Each document ends with ``end_id``; a null or empty text is that id
     alone. Rows with equal ids are documents of their own; null ids come first.
-    ``short`` stores two bytes an id, for vocabularies up to 65,536.
+    ``short`` stores two bytes an id, for vocabularies up to 65,536. Names of special
+    tokens in a text are ordinary text, unless ``special_tokens`` is set.
 
     Returns the index, also kept in ``folder``/index: a row per file with
     ``start``, the number of ids in all files before it (a prefix sum over the
@@ -42,7 +49,7 @@ def write_token_files(
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = encoder(source, short).encode, np.array([end_id], dtype).tobytes()
+        ids_of, end = encoder(source, short, special_tokens).encode, np.array([end_id], dtype).tobytes()
         first, n_ids, n_documents, names = None, 0, 0, [new_name(folder, x) for x in (".ids", ".offsets", ".documents")]
         for batch in batches:
             if not batch.num_rows:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from draftlens.llm.encoding import Encoder, read_vocabulary
 from draftlens.llm.words import split_words, text_slices
@@ -42,10 +43,13 @@ def test_slices_cover_all_rows():
     assert list(text_slices(pa.array([], pa.string()))) == []
 
 
+@pytest.mark.parametrize("special", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_joined_ids_equal_those_of_the_whole_text(name):
+def test_joined_ids_equal_those_of_the_whole_text(name, special):
     letters = ["a", "b", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "'s", "é", "1", "##", "\x00", "\x01", "Σ"]
     texts = _texts([*letters, "́", "<|endoftext|>"], 5_000)
-    encoder = Encoder(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name)))
-    whole = [encoder._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, tokenizer = Encoder(read_vocabulary(path), special_tokens=special), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    whole = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == whole
