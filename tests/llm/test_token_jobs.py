@@ -81,9 +81,9 @@ def test_sequences_come_from_buckets_of_equal_length(spark, docs):
     folder = tempfile.mkdtemp(prefix="draftlens-test-")
     docs.withColumns({"lang": F.lit("en"), "n_chars": F.length("text")}).write.parquet(f"{folder}/documents.parquet")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = pack_documents(docs, _vocabulary("word_bpe_49k.json"), end_id=1)
     rows = lambda found: sorted((str(r.doc_id), r.start, r.length, r.doc_tokens) for r in found)
-    for packed in run_packing(spark, folder), corpus_pipeline.pack_sequences(spark, documents, folder):
+    for packed, special in (run_packing(spark, folder), True), (corpus_pipeline.pack_sequences(spark, documents, folder), False):
+        pieces = pack_documents(docs, _vocabulary("word_bpe_49k.json"), end_id=1, special_tokens=special)
         found = packed.withColumn("file", F.input_file_name()).collect()
         assert rows(found) == rows(pieces.collect()) and len({r.sequence_id for r in found}) == len(found)
         assert all(f"/length={r.length}/" in r.file for r in found)
