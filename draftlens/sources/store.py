@@ -6,7 +6,7 @@ of its own, ``versions/v=<n>/a=<attempt>``, and only then appends rows to
 the ``log`` table naming the version, the attempt and the input batches it
 applied. A reader takes every logged attempt since the newest base and
 keeps, per key, the newest row (by the table's order column, then the
-version). An attempt written by a run that stopped before logging it is
+version). Without keys, every logged row counts. An attempt written by a run that stopped before logging it is
 never read, and the rerun writes the same version as a new attempt; nothing
 is ever overwritten or removed, and an update costs as much as its changes,
 not as much as the table. ``compact`` writes the current rows as a new base
@@ -47,7 +47,9 @@ class VersionedTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -75,6 +77,8 @@ class VersionedTable:
             .parquet(f"{self.path}/versions")
             .join(F.broadcast(committed), ["v", "a"], "left_semi")
         )
+        if not self.keys:
+            return rows.select(*self.columns)
         rank = F.struct(*([F.col(self.order)] if self.order else []), F.col("v"))
         carry = [c for c in self.columns if c not in self.keys]
         newest_rows = latest_per_key(rows.withColumn("_newest", rank), self.keys, "_newest", carry)

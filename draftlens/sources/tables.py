@@ -69,3 +69,13 @@ class LeagueData:
         if name in TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """A stored table as a stream of its files, whether it is one file or a folder of part files.
+
+    The source takes a single file only as a match of a pattern, so the path's
+    last character is written as one that matches itself alone.
+    """
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -18,7 +18,7 @@ from draftlens.functions.scalar import is_starter, utc_day
 from draftlens.operators.series import latest_per_key
 from draftlens.session import run_dir
 from draftlens.sources.store import VersionedTable
-from draftlens.sources.tables import LeagueData
+from draftlens.sources.tables import LeagueData, stream_table
 
 SQUADS_SCHEMA = (
     "manager bigint, event int, fetched_at timestamp, "
@@ -44,11 +44,12 @@ def exploded_picks(squads: DataFrame) -> DataFrame:
 
 
 def apply_day_batches(store: VersionedTable, fetches: DataFrame) -> int:
-    """Store every fetch of ``fetches`` that is newer than the stored one; returns the days it came from.
+    """Store every fetch of ``fetches`` that is newer than the stored one; returns how many days are new.
 
     Fetches are compared row by row, so one that lands late for a day already
     applied still counts, and rerunning after a stop (or with overlapping
-    input) adds nothing twice. All days are merged in one step: with "newest
+    input) adds nothing twice. Every day read is recorded as applied, also one whose
+    fetches were all superseded. All days are merged in one step: with "newest
     fetch wins", that gives the same table as applying them in day order.
     """
     newest = latest_per_key(fetches, ["manager", "event"], "fetched_at", ["picks"])
@@ -56,9 +57,9 @@ def apply_day_batches(store: VersionedTable, fetches: DataFrame) -> int:
     newer = newest.join(stored, ["manager", "event"], "left").where(
         F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
     ).drop("stored_at")
-    days = newer.select(utc_day("fetched_at").alias("batch")).distinct()
+    days = fetches.select(utc_day("fetched_at").alias("batch")).distinct().join(store.applied_batches(), "batch", "left_anti")
     count = days.count()
-    if count == 0:
+    if count == 0 and newer.isEmpty():
         return 0
     store.commit(newer, store.next_version(), days)
     return count
@@ -133,7 +134,7 @@ def squad_stream_source(spark: SparkSession, folder: str, pattern: str = "*.parq
 def run_stream_squad_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed squad fetches into the picks table and return its rows."""
     base = run_dir(spark, "squad_stream")
-    source = squad_stream_source(spark, root, "gw_squads.parquet")
+    source = stream_table(spark, f"{root}/gw_squads.parquet", GW_SQUADS_SCHEMA)
     query = stream_squad_upsert(spark, source, f"{base}/store", f"{base}/checkpoint")
     query.awaitTermination()
     return exploded_picks(squad_store(spark, f"{base}/store").read()).drop("fetched_at")

@@ -18,7 +18,7 @@ from draftlens.functions.scalar import ratio
 from draftlens.operators.grouping import subset_aggregate
 from draftlens.session import run_dir
 from draftlens.sources.store import VersionedTable
-from draftlens.sources.tables import LeagueData
+from draftlens.sources.tables import LeagueData, stream_table
 
 TRANSACTIONS_SCHEMA = (
     "id bigint, entry bigint, event int, element_in bigint, element_out bigint, "
@@ -105,7 +105,7 @@ def run_stream_transfer_success(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed transactions through the counts and return the report."""
     base = run_dir(spark, "transfer_stream")
     entries = LeagueData.read(spark, root).league_entries
-    source = transactions_stream_source(spark, root, "transactions.parquet")
+    source = stream_table(spark, f"{root}/transactions.parquet", TRANSACTIONS_SCHEMA)
     stream_transfer_counts(
         spark, source, entries, f"{base}/store", f"{base}/checkpoint"
     ).awaitTermination()
