@@ -58,6 +58,34 @@ def average_rank(
     return df.join(table, on=[*by, value], how="left")
 
 
+def sliced_average_rank(df: DataFrame, value: str, out: str = "rank", slices: int = 64, descending: bool = True) -> DataFrame:
+    """Add ``out``, the average-tie rank of a continuous ``value`` among all rows (null stays null).
+
+    A measure such as a ratio has nearly as many values as rows, so that one window
+    over the table of counts would put it into a single task. The distinct values are
+    cut into ``slices`` of about equal size at their approximate quantiles. Each slice
+    ranks its own values, and the rows of the slices before it are added. Equal values
+    are one row of the counts, so a tie never crosses slices. Reads ``df`` three
+    times: pass a stored table where it is costly.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_peers"))
+    shares = [i / slices for i in range(1, slices)]
+    bounds = counts.select(F.percentile_approx(value, shares, 100 * slices)).first()[0] or []
+    kind = df.schema[value].dataType
+    edges = F.array(*(F.lit(b) for b in sorted(set(bounds)))).cast(f"array<{kind.simpleString()}>")
+    sliced = counts.withColumn("_slice", F.size(F.filter(edges, lambda edge: edge <= F.col(value))))
+    order = lambda c: F.col(c).desc() if descending else F.col(c).asc()
+    before = (Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy("_slice").agg(F.sum("_peers").alias("_rows"))
+    earlier = sizes.select("_slice", F.sum("_rows").over(Window.orderBy(order("_slice")).rowsBetween(*before)).alias("_earlier"))
+    within = F.sum("_peers").over(Window.partitionBy("_slice").orderBy(order(value)).rowsBetween(*before))
+    ahead = F.coalesce("_earlier", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    ranks = sliced.withColumn("_within", within).join(F.broadcast(earlier), "_slice").select(
+        value, (F.lit(1.0) + ahead + (F.col("_peers") - 1) / F.lit(2.0)).alias(out)
+    )
+    return df.join(ranks, value, "left").select(*df.columns, out)
+
+
 def window_average_rank(
     df: DataFrame,
     value: str,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import STARTING_SLOTS, ratio, truncate_to_int
 from draftlens.operators.grouping import grouped_statistics, unpivot_measures
-from draftlens.operators.rank import average_rank, average_rank_table, window_average_rank
+from draftlens.operators.rank import average_rank, average_rank_table, sliced_average_rank, window_average_rank
 from draftlens.plans.squads import entries, owned_match_rows
 from draftlens.plans.transfers import transfer_counts
+from draftlens.session import run_dir
 from draftlens.sources.tables import LeagueData
 
 # The seven measures of the manager summary, in report order.
@@ -347,3 +348,18 @@ def all_play_table(data: LeagueData) -> DataFrame:
 
 def run_all_play_table(spark: SparkSession, root: str) -> DataFrame:
     return all_play_table(LeagueData.read(spark, root))
+
+
+def bench_ratios(data: LeagueData) -> DataFrame:
+    """Bench points relative to points scored, per entry and gameweek; 0 without points or bench matches."""
+    share = ratio("points_on_bench", "points")
+    return manager_weeks(data).join(bench_points(data), ["entry", "event"], "left").select(
+        "league_id", "entry", "event", F.coalesce(share, F.lit(0.0)).alias("bench_ratio")
+    )
+
+
+def run_bench_ratio_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every manager's gameweek ranked by its bench ratio among all leagues and gameweeks."""
+    path = run_dir(spark, "bench_ratios")
+    bench_ratios(LeagueData.read(spark, root)).write.parquet(path)
+    return sliced_average_rank(spark.read.parquet(path), "bench_ratio", "overall_rank")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators.grouping import subset_aggregate
+from draftlens.operators.intervals import mean_interval
 from draftlens.operators.lineup import LINEUP_QUOTAS
 from draftlens.sources.tables import LeagueData
 
@@ -152,3 +153,15 @@ def run_top_players_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reconcile_points(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_points(LeagueData.read(spark, root))
+
+
+def position_points_interval(data: LeagueData) -> DataFrame:
+    """Average match points per position and gameweek, with the 95 percent interval a chart draws around it."""
+    players = players_annotated(data).where("position is not null").select(F.col("id").alias("element"), "position")
+    matches = data.player_history.select("element", "event", "total_points").join(players, "element")
+    found = mean_interval(matches, ["position", "event"], "total_points")
+    return found.select("position", "event", F.col("n").alias("matches"), F.col("mean").alias("mean_points"), "low", "high")
+
+
+def run_position_points_interval(spark: SparkSession, root: str) -> DataFrame:
+    return position_points_interval(LeagueData.read(spark, root))

@@ -2,7 +2,8 @@
 
 A crawl saves every document as a file whose path is the request, and loads run
 from time to time. The file stream's checkpoint remembers which files earlier runs
-have read, so a run lists the folder but opens only the files added since.
+have read, so a run lists the folder but opens only the files added since. Most of
+a run's time goes into that listing if every request has a folder of its own.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ LANDED_SCHEMA = (
 _FILES_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 #: A file counts as new however much older it is than the newest one.
 _NO_FILE_TOO_OLD = "36500d"
-#: The stream deals every file to a partition of its own; a task takes so many small ones.
-_FILES_PER_TASK = 64
 
 
 def landed_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -69,8 +68,7 @@ def load_landed_files(spark: SparkSession, landing: str, store_path: str, run: i
 
     def add(files: DataFrame, batch: int) -> None:
         if store.applied_batches().where(F.col("batch") == batch).isEmpty():
-            tasks = -(-files.rdd.getNumPartitions() // _FILES_PER_TASK)
-            located = files.coalesce(tasks).withColumn("folder", F.lit(folder))
+            located = files.withColumn("folder", F.lit(folder))
             named = located.select(file_name.alias("file_name"), F.col("content").cast("string").alias("body"))
             store.commit(stored(named), store.next_version(), spark.range(batch, batch + 1).toDF("batch"))
 

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators.series import latest_per_key
@@ -31,13 +31,14 @@ _LOG_SCHEMA = "version bigint, attempt string, batch bigint, base boolean"
 class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
-        order: str | None = None,
+        order: str | None = None, slices: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.order = order
+        self.slices = slices
         self.columns = spark.createDataFrame([], schema).columns
 
     @property
@@ -58,8 +59,12 @@ class VersionedTable:
             log = log.where(F.col("version") < F.lit(before))
         return log.agg(F.max("version")).first()[0]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the newest logged version (below ``before`` if given)."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as of the newest logged version (below ``before`` if given).
+
+        ``where`` keeps only some keys. A condition on the ``slices`` column leaves
+        the files of other slices unread.
+        """
         log = self.log()
         if before is not None:
             log = log.where(F.col("version") < F.lit(before))
@@ -75,6 +80,7 @@ class VersionedTable:
             self.spark.read.schema(f"{self.schema}, v bigint, a string")
             .option("basePath", f"{self.path}/versions")
             .parquet(f"{self.path}/versions")
+            .where(F.lit(True) if where is None else where)
             .join(F.broadcast(committed), ["v", "a"], "left_semi")
         )
         if not self.keys:
@@ -92,7 +98,8 @@ class VersionedTable:
     ) -> None:
         """Write ``rows`` (the changed rows) as ``version``, then log it."""
         attempt = uuid.uuid4().hex
-        rows.select(*self.columns).write.mode("errorifexists").parquet(
+        written = rows.select(*self.columns).write.mode("errorifexists")
+        (written.partitionBy(self.slices) if self.slices else written).parquet(
             f"{self.path}/versions/v={version}/a={attempt}"
         )
         if batches is None:

@@ -19,6 +19,7 @@ SPARK_TYPE_OF = {
     "VARCHAR": "string",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
+    "DATE": "date",
     "TIMESTAMP": "timestamp",
     "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR[]": "array<string>",
