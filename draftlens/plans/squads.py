@@ -7,11 +7,13 @@ Every frame here is memoised on the ``LeagueData`` it came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import is_starter
+from draftlens.operators.itemsets import frequent_sets
 from draftlens.operators.series import latest_per_key
+from draftlens.session import run_dir
 from draftlens.sources.tables import LeagueData
 
 #: About half a million match rows, at a season's 26,000.
@@ -121,3 +123,58 @@ def ownership_rows(data: LeagueData, history: DataFrame | None = None) -> DataFr
         "league_id", "element", "event", F.col("entry").alias("manager"), "started"
     )
     return product.join(owners, ["league_id", "element", "event"], "left")
+
+
+def players_owned_together(data: LeagueData, least_share: float = 0.005) -> DataFrame:
+    """Pairs and triples of players that squads often list together, over all leagues and gameweeks."""
+    managers = data.league_entries.select(F.col("entry_id").alias("manager"))
+    squads = latest_squads(data).join(managers, "manager", "left_semi").select(F.col("picks.element").alias("players"))
+    found = frequent_sets(squads, "players", least_share)
+    return found.select(*(F.col(f"item_{i}").alias(f"element_{i}") for i in (1, 2, 3)), F.col("baskets").alias("squads"), "share", "lift")
+
+
+def missing_squads(data: LeagueData) -> DataFrame:
+    """Every gameweek of a league entry without a squad, with the latest earlier one that has one (else 0)."""
+    fetched = latest_squads(data).where(F.size("picks") > 0).select(F.col("manager").alias("entry"), "event", F.lit(True).alias("fetched"))
+    played = data.manager_history.select("entry", "event").distinct()
+    weeks = played.join(fetched, ["entry", "event"], "full").join(entries(data).select("entry", "league_id"), "entry")
+    earlier = Window.partitionBy("entry").orderBy("event").rowsBetween(Window.unboundedPreceding, -1)
+    base = F.last(F.when(F.col("fetched"), F.col("event")), ignorenulls=True).over(earlier)
+    return weeks.withColumn("base_event", F.coalesce(base, F.lit(0))).where("fetched is null").drop("fetched")
+
+
+def fill_missing_squads(data: LeagueData) -> DataFrame:
+    """The players of squads that were never fetched, rebuilt from the last known squad and the moves since.
+
+    Without an earlier squad, the draft is the base, as gameweek 0. A player belongs
+    to the squad if the base lists him and accepted transactions have brought him in
+    as often as they sent him away since, or brought him in once more.
+    """
+    missing = missing_squads(data)
+    squads = latest_squads(data).select(F.col("manager").alias("entry"), F.col("event").alias("base_event"), F.explode("picks.element").alias("element"))
+    drafted = data.draft_choices.select("entry", F.lit(0).alias("base_event"), "element")
+    based = missing.join(squads.unionByName(drafted).distinct(), ["entry", "base_event"]).withColumn("change", F.lit(1))
+
+    accepted = data.transactions.where("result = 'a'").dropDuplicates(["id"])
+    sides = F.array(F.struct(F.col("element_in").alias("element"), F.lit(1).alias("change")), F.struct(F.col("element_out").alias("element"), F.lit(-1).alias("change")))
+    moves = accepted.select("entry", F.col("event").alias("moved"), F.inline(sides))
+    since = missing.join(moves, "entry").where("moved > base_event and moved <= event").drop("moved")
+    return (
+        based.unionByName(since)
+        .where("element is not null")
+        .groupBy("league_id", "entry", "event", "element", "base_event")
+        .agg(F.sum("change").alias("listed"))
+        .where("listed >= 1")
+        .select("league_id", "entry", "event", "element", "base_event")
+    )
+
+
+def run_players_owned_together(spark: SparkSession, root: str) -> DataFrame:
+    return players_owned_together(LeagueData.read(spark, root))
+
+
+def run_fill_missing_squads(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rebuilt squads and return them."""
+    path = run_dir(spark, "missing_squads")
+    fill_missing_squads(LeagueData.read(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
