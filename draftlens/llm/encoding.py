@@ -20,7 +20,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _UNSURE = re.compile("[\x00\x01\x1c-\x1f\x85]")
 _MARK = " \x01"
 _MARKED_TOGETHER = 200
-_KEPT_PIECES = 600_000
+KEPT_PIECES = 600_000
 _LONGEST_KEPT = 64
 _GROUP_CHARACTERS = 2_000_000
 
@@ -32,9 +32,9 @@ def read_vocabulary(path: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str, short: bool = False, special_tokens: bool = False) -> Encoder:
+def encoder(vocabulary: str, short: bool = False, special_tokens: bool = False, kept_pieces: int = KEPT_PIECES) -> Encoder:
     """The encoder of a Python worker, which later tasks find with the words of earlier ones."""
-    return Encoder(vocabulary, short, special_tokens)
+    return Encoder(vocabulary, short, special_tokens, kept_pieces)
 
 
 class Encoder:
@@ -45,11 +45,11 @@ class Encoder:
     ``short`` (for vocabularies up to 65,536), else of four. Names of special
     tokens inside a text are ordinary text, unless ``special_tokens`` is set: then
     each becomes its own id, so that a text can hold an end-of-document id.
-    Memory is bounded: when the kept pieces exceed a fixed number, those not met
-    since the last time are dropped.
+    Memory is bounded: beyond ``kept_pieces``, those not met since the last time are
+    dropped. A worker holds up to twice as many, at about 150 bytes each.
     """
 
-    def __init__(self, vocabulary: str, short: bool = False, special_tokens: bool = False):
+    def __init__(self, vocabulary: str, short: bool = False, special_tokens: bool = False, kept_pieces: int = KEPT_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -58,6 +58,7 @@ class Encoder:
         names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = os.path.commonprefix(names) if special_tokens and names else None
         self._dtype = np.dtype("<u2" if short else "<u4")
+        self._most = kept_pieces
         self._known: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
         self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
@@ -94,7 +95,7 @@ class Encoder:
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Cut before every space and line break; longer runs of white space need the full pattern."""
-        if len(self._known) > _KEPT_PIECES:
+        if len(self._known) > self._most:
             self._known, self._older = {"": b""}, self._known
         known, older = self._known, self._older
         cut = [t.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00") for t in texts]

@@ -31,13 +31,18 @@ def open_input(uri: str):
     return store.open_input_file(path)
 
 
-def mapped(uri: str, dtype: str) -> np.ndarray:
-    """A file as an array: memory-mapped on a mounted folder, else read from the store."""
+def mapped(uri: str, dtype: str, start: int = 0, most: int | None = None) -> np.ndarray:
+    """A file, or up to ``most`` of its items from ``start`` on, as an array.
+
+    It is memory-mapped on a mounted folder; of other stores only these bytes are read.
+    """
     store, path = fs.FileSystem.from_uri(uri)
-    size = store.get_file_info(path).size
-    if not size:
+    width = np.dtype(dtype).itemsize
+    items = max(0, store.get_file_info(path).size // width - start)
+    items = items if most is None else min(items, most)
+    if not items:
         return np.empty(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, mode="r")
+        return np.memmap(path, dtype, mode="r", offset=start * width, shape=(items,))
     with store.open_input_file(path) as file:
-        return np.frombuffer(file.read(), dtype)
+        return np.frombuffer(file.read_at(items * width, start * width), dtype)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.encoding import encoder, read_vocabulary
+from draftlens.llm.encoding import KEPT_PIECES, encoder, read_vocabulary
 
 _OUT_BYTES = 4 << 20
 _PIECES = "doc_id {}, start long, length long, doc_tokens long, ids binary"
@@ -22,7 +22,12 @@ def cut_lengths(size: int, longest: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, longest: int = 2048, special_tokens: bool = False
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    longest: int = 2048,
+    special_tokens: bool = False,
+    kept_pieces: int = KEPT_PIECES,
 ) -> DataFrame:
     """Encode whole texts and cut each into sequences of binary lengths.
 
@@ -34,6 +39,7 @@ def pack_documents(
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each
     document ends with ``end_id``, and a null or empty text is that id alone. Names
     of special tokens in a text are ordinary text, unless ``special_tokens`` is set.
+    Fewer ``kept_pieces`` of text in a worker's store take less memory and more time.
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before
     it), ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` (unique) and ``offset`` (always 0). It is one pass over the
@@ -42,7 +48,7 @@ def pack_documents(
     source = read_vocabulary(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = encoder(source, special_tokens=special_tokens).encode, np.array([end_id], "<u4").tobytes()
+        ids_of, end = encoder(source, False, special_tokens, kept_pieces).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[int] = []
             whole: list[bytes] = []

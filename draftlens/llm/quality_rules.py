@@ -130,7 +130,7 @@ class Rule:
 
 
 def learn_rules(
-    statistics: DataFrame,
+    docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     most_rows: int = 20_000,
@@ -144,11 +144,16 @@ def learn_rules(
     and the documents it rejects are set aside for the next rule. Learning stops
     when a pruned rule is right for less than ``precision`` of what it rejects,
     so that documents worth keeping stay. It uses up to ``most_rows`` labelled
-    documents, a few numbers each. Without documents of both labels there are no rules.
+    documents of ``docs`` (``doc_id``, ``text``); only these are counted, and a few
+    numbers of each reach the driver. Without documents of both labels there are no rules.
     """
-    rows = labelled_sample(statistics, labels, label, most_rows).select(
-        *(FEATURES[name](name).cast("double").alias(name) for name in FEATURES), (F.col("label") == 0).alias("bad"), "doc_id"
-    ).orderBy(F.xxhash64("doc_id")).toPandas()
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, label, most_rows)
+    counted = text_statistics(sample.select(F.struct("doc_id", "label").alias("doc_id"), "text"))
+    rows = counted.select(
+        *(FEATURES[name](name).cast("double").alias(name) for name in FEATURES),
+        (F.col("doc_id.label") == 0).alias("bad"),
+        F.xxhash64("doc_id.doc_id").alias("order"),
+    ).toPandas().sort_values("order", ignore_index=True)
     values, bad = rows[list(FEATURES)].to_numpy(float), rows["bad"].to_numpy(bool)
     pruning = np.arange(len(rows)) % 3 == 2
     rules: list[Rule] = []
@@ -226,5 +231,4 @@ def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics of every document with ``base_failed`` and ``kept``, by rules learned from ``labels``."""
-    statistics = text_statistics(docs)
-    return apply_rules(statistics, learn_rules(statistics, labels))
+    return apply_rules(text_statistics(docs), learn_rules(docs, labels))

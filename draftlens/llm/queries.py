@@ -55,7 +55,7 @@ def run_full_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place and length of every document found in flat token files by their separators."""
     folder = run_dir(spark, "token_counts")
-    index = write_token_files(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder, end_id=50256)
+    index = write_token_files(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder, end_id=50256, ordered=False)
     return count_tokens(index, 50256, f"{folder}/blocks")
 
 

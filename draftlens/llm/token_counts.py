@@ -37,7 +37,7 @@ def count_tokens(files: DataFrame, end_id: int, folder: str, dtype: str = "<u2",
     )
 
     def separators(row: dict) -> np.ndarray:
-        ids = mapped(row["ids"], dtype)[row["block"] : row["block"] + block_ids]
+        ids = mapped(row["ids"], dtype, row["block"], block_ids)
         return np.flatnonzero(ids == end_id) + row["block"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,7 @@ def write_token_files(
     short: bool = True,
     partitions: int | None = None,
     special_tokens: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
     """Encode whole texts and write them to ``folder`` in ascending order of ``doc_id``.
 
@@ -38,7 +39,9 @@ def write_token_files(
     ignored. Each document ends with ``end_id``; a null or empty text is that id
     alone. Rows with equal ids are documents of their own; null ids come first.
     ``short`` stores two bytes an id, for vocabularies up to 65,536. Names of special
-    tokens in a text are ordinary text, unless ``special_tokens`` is set.
+    tokens in a text are ordinary text, unless ``special_tokens`` is set. With
+    ``ordered`` off, documents stay in the order and the partitions in which they are
+    read, which saves the shuffle.
 
     Returns the index, also kept in ``folder``/index: a row per file with
     ``start``, the number of ids in all files before it (a prefix sum over the
@@ -75,13 +78,10 @@ def write_token_files(
                 ["ids", "offsets", "documents", "first_id", "n_documents", "n_ids"],
             )
 
-    (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(partitions, "doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(write, _INDEX)
-        .write.parquet(f"{folder}/files")
-    )
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if ordered:
+        rows = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    rows.mapInArrow(write, _INDEX).write.parquet(f"{folder}/files")
     before = Window.orderBy("first_id", "ids").rowsBetween(Window.unboundedPreceding, -1)
     index = spark.read.parquet(f"{folder}/files").select(
         "*", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"), F.lit(dtype).alias("dtype")

@@ -92,7 +92,7 @@ def train_toxicity(
     every score is 0.
     """
     rows = labelled_sample(docs.select("doc_id", "text", "lang"), labels, label, most_rows)
-    rows = rows.orderBy(F.xxhash64("doc_id", F.lit(seed))).toArrow()
+    rows = rows.withColumn("order", F.xxhash64("doc_id", F.lit(seed))).toArrow().sort_by("order")
     target = np.asarray(rows["label"]).astype(np.float32)
     draw = np.random.default_rng(seed)
     model = ToxicityModel(

@@ -66,7 +66,7 @@ def labelled(spark):
 
 def test_learned_rules_reject_bad_documents_and_keep_good_ones(labelled):
     docs, labels = labelled
-    rules = learn_rules(text_statistics(docs), labels.where("doc_id < 600"))
+    rules = learn_rules(docs, labels.where("doc_id < 600"))
     assert rules and "symbol_share" in str(rules[0])
     kept = {r.doc_id: r.kept for r in judge_documents(docs, labels.where("doc_id < 600")).collect()}
     unseen = range(600, 900)

@@ -80,3 +80,15 @@ def test_short_benchmark_items_are_leaks_unless_very_short(spark):
     texts = [f"{_words(0, 30)} {item} {_words(50, 30)}" for item in [*items, "which river runs through Ulm"]]
     docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in enumerate(texts)], _DOCS)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()) == [2, 3]
+
+
+def test_other_columns_survive_whatever_their_names(spark, tables):
+    documents = spark.read.parquet(f"{tables}/documents.parquet").drop("n_chars")
+    for name in "row_key", "row", "component_id", "first":
+        documents = documents.withColumn(name, documents.doc_id * 2)
+    docs = documents
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, tables).collect(), documents.schema)
+    found = docs.collect()
+    assert sorted(r.doc_id for r in found) == [1, 8, 9, 11]
+    assert all(r.row_key == r.row == r.component_id == r["first"] == 2 * r.doc_id for r in found)
