@@ -21,6 +21,8 @@ from draftlens.session import run_dir
 
 #: Words of the shortest benchmark item that shows a leak.
 SHORTEST_LEAK = 5
+#: Pieces of text that a worker keeps when it encodes. It still holds memory that earlier stages took.
+KEPT_PIECES = 150_000
 
 
 def _row_key() -> Column:
@@ -39,13 +41,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys are the ids of ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias("row_key"))
-    return docs.withColumn("row_key", _row_key()).join(keys, "row_key", "left_anti").select(docs.columns)
+    rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that learned quality rules reject."""
-    rules = learn_rules(text_statistics(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rules = learn_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _without(docs, apply_rules(text_statistics(_keyed(docs)), rules).where(~F.col("kept")))
 
 
@@ -53,10 +55,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each group of near duplicates, the one with the smallest id; a null id comes last."""
     joined = join_near_duplicates(_keyed(docs), run_dir(spark, "near_duplicates"))
     groups = joined.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = docs.select(_row_key().alias("row_key"), "doc_id", F.struct("*").alias("row"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first)
-    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     found = remove_repeats(docs.select(row, "text"), window=50, respace=False)
     cut, length = F.size("removed") > 0, F.length("kept_text")
     columns = {name: F.col("doc_id")[name] for name in docs.columns if name != "text"} | {"text": F.col("kept_text")}
-    columns["n_chars"] = F.when(cut, length.cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(cut, length.cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
     return found.where(~cut | (length > 0)).select(*(columns[name].alias(name) for name in docs.columns))
 
 
@@ -86,7 +89,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and cut them into training sequences without padding, in buckets of equal length."""
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, kept_pieces=KEPT_PIECES)
     return write_buckets(pieces, run_dir(spark, "packing"))
 
 
