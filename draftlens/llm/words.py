@@ -21,11 +21,15 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _RUN_BASE = 0xD6E8FEB86659FD93
 _HASH_BLOCK = 1 << 18
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column of at most ``most`` bytes, or of one longer text."""
+    """Row ranges of a text column of at most ``most`` bytes, or of one longer text.
+
+    A worker outlives its tasks, so what earlier columns took goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     sizes = np.asarray(column.cast(pa.large_string()).fill_null("").cast(pa.large_binary()).buffers()[1])
     offsets = sizes.view(np.int64)[: len(column) + 1]
     at = 0
