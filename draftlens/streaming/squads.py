@@ -61,7 +61,7 @@ def apply_day_batches(store: VersionedTable, fetches: DataFrame) -> int:
     count = days.count()
     if count == 0 and newer.isEmpty():
         return 0
-    store.commit(newer, store.next_version(), days)
+    store.commit(newer, store.next_version(), days if count else None)
     return count
 
 
