@@ -79,10 +79,14 @@ def pivot_matrix(
     """Rows by ``column`` matrix of ``value``: one output column per listed value.
 
     The column values are given, so Spark needs no extra pass to find them;
-    cells with no row are null.
+    cells with no row are null. Two rows for one cell are an error, as either
+    value would hide the other.
     """
-    cells: list[Column] = [
-        F.max(F.when(F.col(column) == F.lit(v), F.col(value))).cast(cast).alias(f"{prefix}{v}")
-        for v in values
-    ]
-    return df.groupBy(*rows).agg(*cells)
+
+    def cell(v: int) -> Column:
+        here = F.col(column) == F.lit(v)
+        twice = F.raise_error(F.lit(f"more than one row for {column} {v}"))
+        only = F.max(F.when(here, F.col(value))).cast(cast)
+        return F.when(F.count_if(here) > 1, twice.cast(cast)).otherwise(only).alias(f"{prefix}{v}")
+
+    return df.groupBy(*rows).agg(*(cell(v) for v in values))

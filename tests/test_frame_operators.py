@@ -184,3 +184,10 @@ def test_zero_origin_and_pivot(spark):
     assert sorted(tuple(r) for r in series.where("event = 0").collect()) == [(1, 0, 0), (2, 0, 0)]
     matrix = {r["m"]: (r["gw_1"], r["gw_2"]) for r in pivot_matrix(df, ["m"], "event", [1, 2], "v", "gw_").collect()}
     assert matrix == {1: (10, 20), 2: (None, 5)}
+
+
+def test_pivot_refuses_two_rows_for_one_cell(spark):
+    df = spark.createDataFrame([(1, 1, 10), (1, 1, None), (2, 2, 5)], "m int, event int, v long")
+    with pytest.raises(Exception, match="more than one row for event 1"):
+        pivot_matrix(df, ["m"], "event", [1, 2], "v", "gw_").collect()
+    assert pivot_matrix(df, ["m"], "event", [2], "v", "gw_").count() == 2
