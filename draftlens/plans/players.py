@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from draftlens.operators.columns import column_statistics
 from draftlens.operators.grouping import subset_aggregate
 from draftlens.operators.intervals import mean_interval
 from draftlens.operators.lineup import LINEUP_QUOTAS
@@ -165,3 +166,16 @@ def position_points_interval(data: LeagueData) -> DataFrame:
 
 def run_position_points_interval(spark: SparkSession, root: str) -> DataFrame:
     return position_points_interval(LeagueData.read(spark, root))
+
+
+def player_stats_all_columns(data: LeagueData) -> DataFrame:
+    """Statistics of every column of the player table by position, by team and by both, whatever columns there are."""
+    teams = data.teams.select("id", "name")
+    types = data.element_types.select("id", "singular_name_short")
+    lookup = lambda table: F.create_map(*(F.lit(value) for row in table.collect() for value in row))
+    keys = {"position": lookup(types)[F.col("element_type")], "team_name": lookup(teams)[F.col("team")]}
+    return column_statistics(data.elements, keys)
+
+
+def run_player_stats_all_columns(spark: SparkSession, root: str) -> DataFrame:
+    return player_stats_all_columns(LeagueData.read(spark, root))
