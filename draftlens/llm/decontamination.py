@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +62,13 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def find_passages(
-    index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, shortest: int = 1
+    index: DataFrame,
+    benchmark: DataFrame,
+    folder: str,
+    window: int = 10,
+    slop: int = 0,
+    shortest: int = 1,
+    block_characters: int = _BLOCK_CHARACTERS,
 ) -> DataFrame:
     """Where passages of ``benchmark`` (``item_id``, ``text``) occur in the indexed documents.
 
@@ -75,33 +80,37 @@ def find_passages(
 
     Returns a row for every document: ``doc_id``, ``n_words``, ``matches``, the spans
     of words (``start``, ``end`` after the last) in which passages of an item occur,
-    and ``near``, the same for proximity matches, with ``slop`` words on both sides. Items are searched in blocks of bounded size, which are broadcast.
+    and ``near``, the same for proximity matches, with ``slop`` words on both sides.
+
+    Each task gets a block of items of about ``block_characters``. A benchmark of
+    several blocks is searched for block by block: the matches of one are written
+    to ``folder`` before the next is loaded, so the driver and the tasks never hold
+    more than one.
     """
     key = benchmark.select("item_id").schema[0].dataType.simpleString()
     ids = index.select("doc_ids").schema[0].dataType.elementType.simpleString()
+    result = f"segment string, row int, doc_id {ids}, n_words long, matches {_MATCHES.format(key)}, near {_MATCHES.format(key)}"
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = characters // _BLOCK_CHARACTERS + 1
-    found = []
+    blocks = characters // block_characters + 1
+    if blocks == 1:
+        found = index.mapInArrow(_search(items.toArrow(), window, slop, shortest), result)
+        return found.select("doc_id", "n_words", "matches", "near")
+    read = index.sparkSession.read
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block")
+    items.select("*", number).repartition("block").write.partitionBy("block").parquet(f"{folder}/items")
+    parts = read.parquet(f"{folder}/items")
     for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found.append(
-            index.mapInArrow(
-                _search(part.toArrow(), window, slop, shortest),
-                f"segment string, row int, doc_id {ids}, n_words long, matches {_MATCHES.format(key)}, near {_MATCHES.format(key)}",
-            )
-        )
-    if blocks > 1:
-        found = [
-            reduce(DataFrame.unionAll, found)
-            .groupBy("segment", "row")
-            .agg(
-                F.first("doc_id").alias("doc_id"),
-                F.first("n_words").alias("n_words"),
-                *(F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "near")),
-            )
-        ]
-    return found[0].select("doc_id", "n_words", "matches", "near")
+        part = parts.where(F.col("block") == block).select("item_id", "text").toArrow()
+        found = index.mapInArrow(_search(part, window, slop, shortest), result)
+        # The first block lists every document, the others only those with matches.
+        found.where((F.size("near") > 0) | F.lit(block == 0)).write.parquet(f"{folder}/found/{block}")
+    joined = read.schema(result).parquet(*(f"{folder}/found/{block}" for block in range(blocks))).groupBy("segment", "row")
+    return joined.agg(
+        F.first("doc_id").alias("doc_id"),
+        F.first("n_words").alias("n_words"),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "near")),
+    ).select("doc_id", "n_words", "matches", "near")
 
 
 def _search(items: pa.Table, window: int, slop: int, shortest: int):
@@ -216,9 +225,16 @@ def covered_words(matches: Column) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, folder: str, window: int = 10, slop: int = 0, shortest: int = 1
+    docs: DataFrame,
+    benchmark: DataFrame,
+    folder: str,
+    window: int = 10,
+    slop: int = 0,
+    shortest: int = 1,
+    block_characters: int = _BLOCK_CHARACTERS,
 ) -> DataFrame:
     """Index ``docs`` in ``folder`` and search it: ``doc_id``, ``n_words``, ``matches``, ``near``, ``n_hit``, ``items`` and ``near_items``."""
-    found = find_passages(build_index(docs, folder), benchmark, window, slop, shortest)
+    index = build_index(docs, f"{folder}/index")
+    found = find_passages(index, benchmark, f"{folder}/search", window, slop, shortest, block_characters)
     items = lambda matches: F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item_id"].cast("string"))))
     return found.select("*", covered_words(F.col("matches")).alias("n_hit"), items("matches").alias("items"), items("near").alias("near_items"))
