@@ -10,7 +10,7 @@ Layout:
 * ``sources``   reading tables and payloads, validating, unpacking, writing.
 * ``functions`` column expressions (ratios, rounding, flags, labels).
 * ``operators`` reusable DataFrame operators (average rank, grouping sets,
-  exact quantiles, quota top-k, dense grids, runs, pivots).
+  statistics, histograms, quota top-k, dense grids, runs, pivots).
 * ``plans``     the reports, composed from the operators.
 * ``streaming`` incremental versions of the squad, transfer and live-score jobs.
 """

@@ -79,40 +79,6 @@ def unpivot_measures(
     return wide.unpivot(list(ids), list(measures), "measure", value)
 
 
-def exact_quantiles_from_counts(
-    counts: DataFrame, group: Sequence[str], value: str, n: str, qs: dict[str, float]
-) -> DataFrame:
-    """Interpolated quantiles from a table of ``(group..., value, n)`` counts.
-
-    The quantile ``q`` of N sorted values sits at position ``h = (N - 1) q``;
-    it is the value at ``floor(h)`` plus ``h - floor(h)`` times the step to
-    the value at ``ceil(h)``, like pandas and NumPy's default. Working on
-    counts per distinct value keeps every group small, however many rows it
-    has.
-    """
-    group = list(group)
-    w_all = Window.partitionBy(*group)
-    w_run = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_total", F.sum(n).over(w_all)).withColumn(
-        "_cum", F.sum(n).over(w_run)
-    )
-    aggs = [F.first("_total").alias("_total")]
-    for name, q in qs.items():
-        h = (F.col("_total") - F.lit(1)) * F.lit(q)
-        lo, hi = F.floor(h), F.ceil(h)
-        aggs += [
-            F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_{name}_lo"),
-            F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_{name}_hi"),
-            F.first(h - lo).alias(f"_{name}_frac"),
-        ]
-    out = ranked.groupBy(*group).agg(*aggs)
-    sel = [*group, F.col("_total").alias("_n_values")]
-    for name in qs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        sel.append((lo + frac * (hi - lo)).cast("double").alias(name))
-    return out.select(*sel)
-
-
 def grouped_statistics(
     long: DataFrame,
     keys: Sequence[str],

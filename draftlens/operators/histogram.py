@@ -7,69 +7,60 @@ IQR is 0, and one bin when the range is 0. The bin count is
 bin includes the maximum.
 
 Everything is computed from a table of counts per distinct value, so a
-group of any size is summarised by partial aggregation; empty bins are
-listed too. The count table feeds three branches (quartiles, range and
-binning), so it is checkpointed to the shared folder once instead of
-recomputing the input for each.
+group of any size is summarised by partial aggregation before it is shuffled.
+Range, quartiles and bins then come from windows over each group's counts, in
+one pass; empty bins are listed too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.operators.grouping import exact_quantiles_from_counts
-from draftlens.session import shared_dir
-
 
 def auto_histogram(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``by..., bin, lo, hi, count`` for the non-null ``value`` rows of each group."""
     by = list(by)
-    shared_dir(df.sparkSession)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(value, F.col(value).cast("double"))
-        .checkpoint()
+    x = F.col("_x")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*by).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*by).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        *by, "_x", "_n",
+        F.sum("_n").over(upto).alias("_upto"), F.sum("_n").over(whole).alias("_total"),
+        F.min("_x").over(whole).alias("_min"), F.max("_x").over(whole).alias("_max"),
     )
-    quart = exact_quantiles_from_counts(counts, by, value, "_n", {"_q1": 0.25, "_q3": 0.75})
-    stats = counts.groupBy(*by).agg(
-        F.min(value).alias("_min"), F.max(value).alias("_max")
-    ).join(quart, by)
-    n = F.col("_n_values").cast("double")
-    span = F.col("_max") - F.col("_min")
+
+    def quantile(q: float) -> Column:
+        place = (F.col("_total") - F.lit(1)) * F.lit(q)
+        low, high = (F.min(F.when(F.col("_upto") > at, x)).over(whole) for at in (F.floor(place), F.ceil(place)))
+        return low + (place - F.floor(place)) * (high - low)
+
+    n, span = F.col("_total").cast("double"), F.col("_max") - F.col("_min")
     sturges = span / (F.ceil(F.log2(n)) + F.lit(1))
-    iqr = F.col("_q3") - F.col("_q1")
-    fd = F.lit(2.0) * iqr * F.pow(n, F.lit(-1.0 / 3.0))
-    width = F.when(iqr == 0, sturges).otherwise(F.least(sturges, fd))
+    freedman = F.lit(2.0) * F.col("_iqr") * F.pow(n, F.lit(-1.0 / 3.0))
+    width = F.when(F.col("_iqr") == 0, sturges).otherwise(F.least(sturges, freedman))
     bins = F.when(span == 0, F.lit(1)).otherwise(F.ceil(span / width)).cast("int")
-    stats = stats.select(*by, "_min", "_max", bins.alias("_k")).withColumn(
-        "_w", (F.col("_max") - F.col("_min")) / F.col("_k")
-    )
-    grid = stats.select(*by, "_min", "_w", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("bin"))
-    grid = grid.select(
-        *by, "bin",
-        (F.col("_min") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
-        (F.col("_min") + F.col("bin") * F.col("_w")).alias("hi"),
-    )
-    x, lo, w, k = F.col(value), F.col("_min"), F.col("_w"), F.col("_k")
-    guess = F.when(w == 0, F.lit(1)).otherwise(
-        F.least(F.greatest(F.floor((x - lo) / w) + 1, F.lit(1)), k)
-    ).cast("int")
-    placed = counts.join(stats, by).withColumn("_g", guess)
-    edge_lo = lo + (F.col("_g") - 1) * w
-    edge_hi = lo + F.col("_g") * w
-    exact = (
-        F.when((F.col("_g") > 1) & (x < edge_lo), F.col("_g") - 1)
-        .when((F.col("_g") < k) & (x >= edge_hi), F.col("_g") + 1)
-        .otherwise(F.col("_g"))
+    sized = (
+        ranked.withColumn("_iqr", quantile(0.75) - quantile(0.25))
+        .withColumn("_k", bins)
+        .withColumn("_w", span / F.col("_k"))
     )
-    binned = placed.withColumn("bin", exact.cast("int")).groupBy(*by, "bin").agg(
-        F.sum("_n").alias("count")
+    lo, w, k, guess = (F.col(name) for name in ("_min", "_w", "_k", "_guess"))
+    placed = sized.withColumn(
+        "_guess", F.when(w == 0, F.lit(1)).otherwise(F.least(F.greatest(F.floor((x - lo) / w) + 1, F.lit(1)), k)).cast("int")
     )
-    return grid.join(binned, [*by, "bin"], "left").select(
-        *by, "bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
+    # Dividing can round a value across the edge that it stands on.
+    own = (
+        F.when((guess > 1) & (x < lo + (guess - 1) * w), guess - 1)
+        .when((guess < k) & (x >= lo + guess * w), guess + 1)
+        .otherwise(guess)
     )
+    cell = lambda number, count: F.struct(number.cast("int").alias("bin"), count.cast("long").alias("count"))
+    # The row of a group's smallest value brings all of the group's bins, empty ones included.
+    empty = F.when(x == lo, F.transform(F.sequence(F.lit(1), k), lambda number: cell(number, F.lit(0)))).otherwise(F.array())
+    cells = placed.select(*by, "_min", "_w", F.inline(F.concat(F.array(cell(own, F.col("_n"))), empty)))
+    found = cells.groupBy(*by, "bin").agg(F.first("_min").alias("_min"), F.first("_w").alias("_w"), F.sum("count").alias("count"))
+    return found.select(*by, "bin", (lo + (F.col("bin") - 1) * w).alias("lo"), (lo + F.col("bin") * w).alias("hi"), "count")

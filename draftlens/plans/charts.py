@@ -12,7 +12,7 @@ from draftlens.functions.scalar import bench_label
 from draftlens.operators.grouping import unpivot_measures
 from draftlens.operators.histogram import auto_histogram
 from draftlens.operators.series import add_zero_origin, pivot_matrix
-from draftlens.plans.managers import manager_summary
+from draftlens.plans.managers import manager_summary, manager_weeks
 from draftlens.plans.ownership import ownership_history
 from draftlens.plans.squads import entries, history_rows, ownership_rows
 from draftlens.sources.tables import LeagueData
@@ -57,7 +57,7 @@ def score_histogram(data: LeagueData, exclude_events: Sequence[int] | None = Non
     Gameweeks without any match are left out: by default those with no
     match history rows, or the given list.
     """
-    scores = manager_summary(data).select("league_id", "event", "gw_points")
+    scores = manager_weeks(data).select("league_id", "event", F.coalesce("points", F.lit(0)).alias("gw_points"))
     if exclude_events is None:
         played = history_rows(data).select("event").distinct()
         scores = scores.join(played, "event", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import STARTING_SLOTS, ratio, truncate_to_int
 from draftlens.operators.grouping import grouped_statistics, unpivot_measures
-from draftlens.operators.rank import average_rank, average_rank_table, sliced_average_rank, window_average_rank
+from draftlens.operators.rank import average_rank, sliced_average_rank, window_average_rank
 from draftlens.plans.squads import entries, owned_match_rows
 from draftlens.plans.transfers import transfer_counts
 from draftlens.session import run_dir
@@ -237,25 +237,24 @@ def global_gameweek_rank(data: LeagueData) -> DataFrame:
     gameweek nor the whole table is ever sorted in one task.
     """
     weeks = scored_weeks(data)
-    by_event = average_rank_table(weeks, "points", ["event"], "event_rank")
-    overall = average_rank_table(weeks, "points", [], "overall_rank")
-    counts = weeks.groupBy("event", "points").agg(F.count(F.lit(1)).alias("_n"))
-    below = Window.partitionBy("event").orderBy("points").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("event")
-    pct = counts.select(
+    counts = weeks.where("points is not null").groupBy("event", "points").agg(F.count(F.lit(1)).alias("_n"))
+    week = Window.partitionBy("event").orderBy("points")
+    smaller = F.coalesce(F.sum("_n").over(week.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = F.sum("_n").over(week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # A place shared by n counts as the mean of the n places.
+    place = lambda total, below, n: total - below - (n - F.lit(1)) / F.lit(2.0)
+    by_event = counts.select(
         "event", "points",
-        F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_smaller"),
-        F.sum("_n").over(whole).alias("_rows"),
-    ).select(
-        "event", "points",
-        F.when(F.col("_rows") == 1, F.lit(1.0))
-        .otherwise(F.col("_smaller") / (F.col("_rows") - F.lit(1)))
-        .alias("event_percentile"),
+        place(rows, smaller, F.col("_n")).alias("event_rank"),
+        F.when(rows == 1, F.lit(1.0)).otherwise(smaller / (rows - F.lit(1))).alias("event_percentile"),
     )
+    overall = counts.groupBy("points").agg(F.sum("_n").alias("_n"))
+    season = Window.orderBy("points")
+    smaller = F.coalesce(F.sum("_n").over(season.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = F.sum("_n").over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    overall = overall.select("points", place(rows, smaller, F.col("_n")).alias("overall_rank"))
     return (
-        weeks.join(by_event, ["event", "points"], "left")
-        .join(overall, ["points"], "left")
-        .join(pct, ["event", "points"], "left")
+        weeks.join(by_event.join(overall, "points"), ["event", "points"], "left")
         .select(
             "entry", "event", "league_id", F.col("points").cast("int").alias("points"),
             "event_rank", "overall_rank", "event_percentile",

@@ -231,9 +231,9 @@ def transfer_hindsight(data: LeagueData) -> DataFrame:
 
     The holding is the ownership spell of the incoming player by that entry
     that contains the move's gameweek (none if the squads never show him
-    then). Spells are few per (league, player, entry) and the match history
-    is season-sized, so both range conditions are filters after bounded
-    equi-joins.
+    then). Spells are few per (league, player, entry), so that range condition is
+    a filter after a bounded equi-join. A player's season of matches is one row,
+    and each move looks up two of them.
     """
     moves = league_transactions(data).where(F.col("result") == F.lit(ACCEPTED)).select(
         "id", "league_id", "entry", "event", "element_in", "element_out"
@@ -247,27 +247,22 @@ def transfer_hindsight(data: LeagueData) -> DataFrame:
         .groupBy("id", "league_id", "entry", "event", "element_in", "element_out")
         .agg(F.max(F.when(contains, F.col("last_event"))).alias("held_until"))
     )
-    points = data.player_history.groupBy("element", "event").agg(
-        F.sum("total_points").alias("_p")
-    )
+    matches = data.player_history.groupBy("element").agg(F.collect_list(F.struct("event", "total_points")).alias("_matches"))
 
-    def scored(side: str, name: str) -> DataFrame:
-        window = held.select("id", F.col(side).alias("element"), F.col("event").alias("_from"), "held_until")
-        rows = window.join(points, "element").where(
-            (F.col("event") >= F.col("_from")) & (F.col("event") <= F.col("held_until"))
-        )
-        return rows.groupBy("id").agg(F.sum("_p").cast("long").alias(name))
+    def with_points(moves: DataFrame, side: str, name: str) -> DataFrame:
+        """Add the points that the player in ``side`` scored from the move until the holding ended."""
+        within = F.filter("_matches", lambda m: (m["event"] >= F.col("event")) & (m["event"] <= F.col("held_until")))
+        total = F.aggregate(within, F.lit(0).cast("long"), lambda sum_, m: sum_ + F.coalesce(m["total_points"], F.lit(0)))
+        found = moves.join(matches.withColumnRenamed("element", side), side, "left")
+        return found.withColumn(name, F.coalesce(total, F.lit(0).cast("long"))).drop("_matches")
 
-    out = held.join(scored("element_in", "points_in"), "id", "left").join(
-        scored("element_out", "points_out"), "id", "left"
-    )
-    pin = F.coalesce(F.col("points_in"), F.lit(0)).cast("long")
-    pout = F.coalesce(F.col("points_out"), F.lit(0)).cast("long")
+    out = with_points(with_points(held, "element_in", "points_in"), "element_out", "points_out")
+    pin, pout = F.col("points_in"), F.col("points_out")
     return out.select(
         "id", "league_id", "entry", "event", "element_in", "element_out",
         F.col("held_until").cast("int").alias("held_until"),
         F.coalesce(F.col("held_until") - F.col("event") + 1, F.lit(0)).cast("int").alias("gameweeks_held"),
-        pin.alias("points_in"), pout.alias("points_out"), (pin - pout).alias("gain"),
+        pin, pout, (pin - pout).alias("gain"),
     )
 
 
