@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import ratio
 from draftlens.operators.grouping import subset_aggregate
-from draftlens.session import run_dir
+from draftlens.session import run_dir, state_on_disk
 from draftlens.sources.store import VersionedTable
 from draftlens.sources.tables import LeagueData, stream_table
 
@@ -63,7 +63,8 @@ def stream_transfer_counts(
         .foreachBatch(upsert)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def transfer_success_from_counts(counts: DataFrame, league_entries: DataFrame) -> DataFrame:
