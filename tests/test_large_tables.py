@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from draftlens.sources.tables import stream_table
+from draftlens.streaming.squads import GW_SQUADS_SCHEMA, squad_store, stream_squad_upsert
 from draftlens.streaming.transfers import TRANSACTIONS_SCHEMA, counts_store, stream_transfer_counts
 
 
@@ -28,3 +29,18 @@ def test_small_files_of_transactions_stream_in_one_batch(spark):
     assert sorted(tuple(r) for r in store.read().collect()) == [(7, 1, 1, 10, 10, 10), (7, 2, 1, 10, 10, 10)]
     assert store.latest_version() == 0
     assert _state_class(spark, f"{base}/checkpoint") == "RocksDBStateStoreProvider"
+
+
+def test_small_files_of_squads_stream_in_one_batch(spark):
+    base = _scratch()
+    fetches = spark.range(12).selectExpr(
+        "id % 3 as manager", "1 as event", "timestamp_seconds(id) as fetched_at",
+        "array(named_struct('element', id, 'position', 1, 'multiplier', 1, 'is_captain', false, 'is_vice_captain', false)) as picks",
+        "cast(null as array<struct<element_in bigint, element_out bigint, event int>>) as subs",
+    )
+    fetches.repartition(5).write.parquet(f"{base}/s.parquet")
+    source = stream_table(spark, f"{base}/s.parquet", GW_SQUADS_SCHEMA)
+    stream_squad_upsert(spark, source, f"{base}/store", f"{base}/checkpoint").awaitTermination()
+    store = squad_store(spark, f"{base}/store")
+    assert sorted((r.manager, r.picks[0].element) for r in store.read().collect()) == [(0, 9), (1, 10), (2, 11)]
+    assert store.latest_version() == 0
