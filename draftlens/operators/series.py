@@ -8,6 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task sorts or groups, a few hundred MB at most.
+ROWS_PER_TASK = 500_000
+
+
+def dealt_by(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` shuffled by ``keys`` into as many tasks as its rows need, so that none grows with the table.
+
+    The session's number of shuffle partitions is fixed, and adaptive execution merges
+    them by compressed size. Rows are counted first, which for a Parquet table reads only footers.
+    """
+    tasks = df.count() // rows_per_task + df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *keys)
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import ratio, rounded_share
 from draftlens.operators.grouping import subset_aggregate
-from draftlens.operators.series import dense_grid, latest_per_key
+from draftlens.operators.series import dealt_by, dense_grid, latest_per_key
 from draftlens.plans.squads import entries
 from draftlens.sources.payloads import trade_rows
 from draftlens.sources.tables import LeagueData
@@ -32,7 +32,7 @@ def league_transactions(data: LeagueData) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        once = data.transactions.repartition("entry").dropDuplicates(["entry", "event", "id"])
+        once = dealt_by(data.transactions, "entry").dropDuplicates(["entry", "event", "id"])
         return once.join(entries(data), "entry")
 
     return data.derived("league_transactions", build)

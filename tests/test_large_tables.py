@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
-from draftlens.sources.tables import stream_table
+from pyspark.sql import functions as F
+
+from draftlens.plans.transfers import league_transactions
+from draftlens.sources.tables import LeagueData, stream_table
 from draftlens.streaming.squads import GW_SQUADS_SCHEMA, squad_store, stream_squad_upsert
 from draftlens.streaming.transfers import TRANSACTIONS_SCHEMA, counts_store, stream_transfer_counts
 
@@ -44,3 +47,17 @@ def test_small_files_of_squads_stream_in_one_batch(spark):
     store = squad_store(spark, f"{base}/store")
     assert sorted((r.manager, r.picks[0].element) for r in store.read().collect()) == [(0, 9), (1, 10), (2, 11)]
     assert store.latest_version() == 0
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_requests_are_dealt_to_tasks_by_their_number(spark):
+    requests = spark.range(2_000_000).selectExpr(
+        "id", "id % 1000 as entry", "1 as event", "5L as element_in", "6L as element_out", "'w' as kind", "'a' as result",
+        "'' as added",
+    )
+    entries = spark.range(1000).selectExpr("id as entry_id", "id div 10 as league_id", "'AB' as short_name")
+    data = LeagueData(spark, frames={"transactions": requests, "league_entries": entries})
+    assert _tasks(league_transactions(data)) == 4 + spark.sparkContext.defaultParallelism
