@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from draftlens.plans.market import transfer_distinct_counts
 from draftlens.plans.transfers import league_transactions
 from draftlens.sources.tables import LeagueData, stream_table
 from draftlens.streaming.squads import GW_SQUADS_SCHEMA, squad_store, stream_squad_upsert
@@ -61,3 +62,18 @@ def test_requests_are_dealt_to_tasks_by_their_number(spark):
     entries = spark.range(1000).selectExpr("id as entry_id", "id div 10 as league_id", "'AB' as short_name")
     data = LeagueData(spark, frames={"transactions": requests, "league_entries": entries})
     assert _tasks(league_transactions(data)) == 4 + spark.sparkContext.defaultParallelism
+
+
+def test_distinct_counts_do_not_copy_each_request_per_column(spark, capsys):
+    rows = [(1, 1, 1, 5, 6, "w", "a", ""), (2, 1, 1, 5, 7, "w", None, ""), (3, 2, 1, 8, 7, "f", "a", ""), (4, 2, 2, 8, 6, "f", "a", "")]
+    data = LeagueData(spark, frames={
+        "transactions": spark.createDataFrame(rows, TRANSACTIONS_SCHEMA),
+        "league_entries": spark.createDataFrame([(1, 7, "A"), (2, 7, "B")], "entry_id bigint, league_id bigint, short_name string"),
+        "elements": spark.createDataFrame([(5, "Same"), (8, "Same")], "id bigint, web_name string"),
+    })
+    found = transfer_distinct_counts(data)
+    counts = ["players_in", "players_out", "names_in", "kinds", "results", "managers"]
+    week = found.where("grouping = 'event' and event = 1").select(*counts).collect()
+    assert [tuple(r) for r in week] == [(2, 2, 1, 2, 1, 2)]
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
