@@ -12,20 +12,27 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import is_starter
 from draftlens.operators.itemsets import frequent_sets
-from draftlens.operators.series import latest_per_key
+from draftlens.operators.series import dealt_by, latest_per_key
 from draftlens.session import run_dir
 from draftlens.sources.tables import LeagueData
 
 #: About half a million match rows, at a season's 26,000.
 LEAGUES_PER_TASK = 20
+#: About 750,000 picks.
+SQUADS_PER_TASK = 50_000
 
 
 def latest_squads(data: LeagueData) -> DataFrame:
-    """One row per (manager, event): the latest fetch's ``fetched_at`` and picks."""
-    return data.derived(
-        "latest_squads",
-        lambda: latest_per_key(data.gw_squads, ["manager", "event"], "fetched_at", ["picks"]),
-    )
+    """One row per (manager, event): the latest fetch's ``fetched_at`` and picks.
+
+    A manager's squads stay in one task, in few enough rows for those made of their picks.
+    """
+
+    def build() -> DataFrame:
+        fetches = dealt_by(data.gw_squads, "manager", rows_per_task=SQUADS_PER_TASK)
+        return latest_per_key(fetches, ["manager", "event"], "fetched_at", ["picks"])
+
+    return data.derived("latest_squads", build)
 
 
 def squad_picks(data: LeagueData) -> DataFrame:

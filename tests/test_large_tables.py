@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from draftlens.plans import squads
 from draftlens.plans.market import transfer_distinct_counts
 from draftlens.plans.transfers import league_transactions
 from draftlens.sources.tables import LeagueData, stream_table
@@ -77,3 +78,10 @@ def test_distinct_counts_do_not_copy_each_request_per_column(spark, capsys):
     assert [tuple(r) for r in week] == [(2, 2, 1, 2, 1, 2)]
     found.explain()
     assert "Generate" not in capsys.readouterr().out
+
+
+def test_squads_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(squads, "SQUADS_PER_TASK", 100, raising=False)
+    fetches = spark.range(1000).selectExpr("id as manager", "1 as event", "timestamp_seconds(id) as fetched_at", "array(id) as picks")
+    data = LeagueData(spark, frames={"gw_squads": fetches})
+    assert _tasks(squads.latest_squads(data)) == 10 + spark.sparkContext.defaultParallelism
