@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators.lineup import quota_top_k
-from draftlens.plans.ownership import owned_history, ownership_history
+from draftlens.plans.ownership import owned_history, unowned_history
 from draftlens.plans.squads import entries
 from draftlens.sources.tables import LeagueData
 
@@ -39,16 +39,8 @@ def ideal_owned_rows(data: LeagueData, compat: bool = False) -> DataFrame:
 
 def ideal_lineup(data: LeagueData, compat: bool = False) -> DataFrame:
     """Every ownership row with ``ideal``; null for unowned rows."""
-    unowned = (
-        ownership_history(data)
-        .where(F.col("manager").isNull())
-        .select(
-            "league_id", "id", "element", "event", "total_points",
-            F.lit(None).cast("long").alias("entry"), F.lit(None).cast("string").alias("manager"),
-            "started", "position", "web_name", F.lit(None).cast("boolean").alias("ideal"),
-        )
-    )
-    return ideal_owned_rows(data, compat).unionByName(unowned)
+    unowned = unowned_history(data).select("league_id", "id", "element", "event", "total_points", "position", "web_name")
+    return ideal_owned_rows(data, compat).unionByName(unowned, allowMissingColumns=True)
 
 
 def lineup_efficiency(data: LeagueData) -> DataFrame:

@@ -17,6 +17,7 @@ from draftlens.plans.squads import (
     league_picks,
     owned_match_rows,
     ownership_rows,
+    unowned_match_rows,
 )
 from draftlens.plans.transfers import ACCEPTED, league_transactions
 from draftlens.sources.tables import LeagueData
@@ -41,6 +42,17 @@ def ownership_history(data: LeagueData) -> DataFrame:
     return data.derived("ownership_history", build)
 
 
+def unowned_history(data: LeagueData) -> DataFrame:
+    """The rows of ownership_history without an owner."""
+
+    def build() -> DataFrame:
+        return unowned_match_rows(data, history_rows(data)).join(_player_labels(data), "element").select(
+            "league_id", "id", "element", "event", "total_points", "web_name", "position",
+        )
+
+    return data.derived("unowned_history", build)
+
+
 def owned_history(data: LeagueData) -> DataFrame:
     """The owned part of ownership_history, built without the league-by-match product."""
 

@@ -53,6 +53,18 @@ def entries(data: LeagueData) -> DataFrame:
     )
 
 
+def league_squads(data: LeagueData) -> DataFrame:
+    """Latest squads of league entries: league_id, entry, event and picks."""
+
+    def build() -> DataFrame:
+        known = data.league_entries.select(F.col("entry_id").alias("manager"), "league_id")
+        return latest_squads(data).select("manager", "event", "picks").join(known, "manager").select(
+            "league_id", F.col("manager").alias("entry"), "event", "picks"
+        )
+
+    return data.derived("league_squads", build)
+
+
 def league_picks(data: LeagueData) -> DataFrame:
     """Picks of league entries: league_id, entry, event, element, position, started.
 
@@ -62,14 +74,7 @@ def league_picks(data: LeagueData) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        squads = latest_squads(data).select("manager", "event", "picks")
-        known = squads.join(
-            data.league_entries.select(F.col("entry_id").alias("manager"), "league_id"),
-            "manager",
-        )
-        return known.select(
-            "league_id", F.col("manager").alias("entry"), "event", F.inline("picks")
-        ).select(
+        return league_squads(data).select("league_id", "entry", "event", F.inline("picks")).select(
             "league_id", "entry", "event", "element", "position",
             is_starter("position").alias("started"),
         )
@@ -105,6 +110,27 @@ def league_events(data: LeagueData, history: DataFrame) -> DataFrame:
     return leagues.select("league_id", F.explode(F.sequence(lo, hi)).alias("event"))
 
 
+def unowned_match_rows(data: LeagueData, history: DataFrame) -> DataFrame:
+    """In every league, the rows of ``history`` whose player no entry listed that gameweek.
+
+    Only squads are shuffled, to their league and gameweek, where the players they
+    list are taken from all who played. The match rows, many times as many, are
+    made last, from a season's history of fixed size that is broadcast. The number
+    of tasks grows with the number of leagues.
+    """
+    week = ["league_id", "event"]
+    tasks = max(
+        int(data.spark.conf.get("spark.sql.shuffle.partitions")),
+        data.league_entries.select("league_id").distinct().count() // LEAGUES_PER_TASK + 1,
+    )
+    played = F.broadcast(history.groupBy("event").agg(F.collect_set("element").alias("players")))
+    squads = league_squads(data).join(played, "event", "left_semi").select(*week, "picks.element").repartition(tasks, *week)
+    listed = squads.groupBy(*week).agg(F.flatten(F.collect_list("element")).alias("listed"))
+    grid = league_events(data, history).repartition(tasks, *week).join(listed, week, "left").join(played, "event")
+    free = F.when(F.col("listed").isNull(), F.col("players")).otherwise(F.array_except("players", "listed"))
+    return grid.select(*week, F.explode(free).alias("element")).join(F.broadcast(history), ["element", "event"])
+
+
 def ownership_rows(data: LeagueData, history: DataFrame | None = None) -> DataFrame:
     """Every match row in every league, with the owning entry that gameweek.
 
@@ -112,24 +138,12 @@ def ownership_rows(data: LeagueData, history: DataFrame | None = None) -> DataFr
     (the owner's entry id) and started; both null when no entry of the
     league lists the player. A player listed by several entries gives one
     row each. Unowned rows are kept, so this has a row per league and match.
-
-    The league-by-match product is an equi-join of (league, gameweek) pairs
-    with the match history on the gameweek. The history is one season's, of
-    fixed size, and is broadcast; the pairs are dealt to a number of tasks that
-    grows with the number of leagues.
     """
     if history is None:
         return data.derived("ownership_rows", lambda: ownership_rows(data, history_rows(data)))
-    grid = league_events(data, history)
-    tasks = max(
-        int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        data.league_entries.select("league_id").distinct().count() // LEAGUES_PER_TASK + 1,
-    )
-    product = grid.repartition(tasks, "league_id", "event").join(F.broadcast(history), "event")
-    owners = league_picks(data).select(
-        "league_id", "element", "event", F.col("entry").alias("manager"), "started"
-    )
-    return product.join(owners, ["league_id", "element", "event"], "left")
+    matches = ["league_id", "id", "element", "event", "total_points", "minutes"]
+    owned = league_picks(data).join(F.broadcast(history), ["element", "event"]).select(*matches, F.col("entry").alias("manager"), "started")
+    return owned.unionByName(unowned_match_rows(data, history).select(*matches), allowMissingColumns=True)
 
 
 def players_owned_together(data: LeagueData, least_share: float = 0.005) -> DataFrame:

@@ -142,6 +142,7 @@ def build_league_reports(data: LeagueData, out: str) -> dict[str, str]:
         written["ownership_history"]: ("ownership_history", ownership.ownership_history),
         written["current_ownership"]: ("current_ownership", ownership.current_ownership),
     })
+    data.use("unowned_history", ownership.ownership_history(data).where("manager is null"))
     _pin(data, {written["draft_picks_annotated"]: ("draft_picks_annotated", draft.draft_picks_annotated)})
     shared = {"manager_summary", "ownership_history", "current_ownership", "draft_picks_annotated"}
     _write_all({written[name]: partial(report, data) for name, report in LEAGUE_REPORTS.items() if name not in shared})

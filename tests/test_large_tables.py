@@ -85,3 +85,28 @@ def test_squads_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     fetches = spark.range(1000).selectExpr("id as manager", "1 as event", "timestamp_seconds(id) as fetched_at", "array(id) as picks")
     data = LeagueData(spark, frames={"gw_squads": fetches})
     assert _tasks(squads.latest_squads(data)) == 10 + spark.sparkContext.defaultParallelism
+
+
+def test_match_rows_of_all_leagues_are_not_shuffled(spark, capsys):
+    slot = "element bigint, position int"
+    fetches = [(1, 1, 0, [(5, 1), (6, 12)]), (2, 1, 0, [(6, 1)]), (3, 1, 0, None)]
+    data = LeagueData(spark, frames={
+        "gw_squads": spark.createDataFrame(fetches, f"manager bigint, event int, fetched_at int, picks array<struct<{slot}>>"),
+        "league_entries": spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "entry_id bigint, league_id bigint"),
+        "player_history": spark.createDataFrame(
+            [(10, 5, 1, 2, 90), (11, 6, 1, 3, 90), (12, 9, 1, 4, 90), (13, 9, 1, 1, 9), (14, 5, 2, 0, 0)],
+            "id bigint, element bigint, event int, total_points int, minutes int",
+        ),
+    })
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = squads.ownership_rows(data)
+        found = {(r.league_id, r.id, r.manager, r.started) for r in rows.collect()}
+        rows.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    owned = {(7, 10, 1, True), (7, 11, 1, False), (7, 11, 2, True)}
+    free = {(7, 12), (7, 13), (7, 14), (8, 10), (8, 11), (8, 12), (8, 13), (8, 14)}
+    assert found == owned | {(*row, None, None) for row in free}
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "element" in line]
