@@ -11,6 +11,7 @@ not used); ``grouping_id`` tells such nulls from the nulls of unused keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,6 +87,7 @@ def grouped_statistics(
     subsets: Sequence[Sequence[str]] | None = None,
     names: dict[tuple[str, ...], str] | None = None,
     value: str = "value",
+    tasks: int | None = None,
 ) -> DataFrame:
     """sum, max, min, count, mean, median, mode, nunique and std of ``value``.
 
@@ -97,19 +99,37 @@ def grouped_statistics(
     give the running counts for the median and the mean for a two-pass
     sample variance; a group whose values are all null keeps a row with
     sum 0, count 0 and null statistics.
+
+    With ``tasks``, rows are shuffled once, by ``scope``, to that many tasks, and
+    stay there. This suits many scopes of limited size whose values hardly
+    repeat, so that counting them first would not shrink the groups.
     """
-    scope = list(scope)
-    keys = list(keys)
+    scope, keys = list(scope), list(keys)
     marked = long.select(
         *scope, *keys,
         F.col(value).isNotNull().alias("_has"),
         F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"),
     )
-    counts = subset_aggregate(
-        marked, keys, [F.count(F.lit(1)).alias("_n")],
-        scope=scope + ["_has", "_v"], subsets=subsets, names=names,
-    )
     group = ["grouping", *scope, *keys]
+    if tasks:
+        subsets = [tuple(s) for s in (subsets or key_subsets(keys))]
+        kinds = dict(marked.dtypes)
+
+        def place(subset: tuple[str, ...]) -> Column:
+            """The row's group in the grouping by ``subset``; null if one of its keys is."""
+            used = [F.when(F.lit(k in subset), F.col(k)).cast(kinds[k]).alias(k) for k in keys]
+            named = F.struct(F.lit((names or {}).get(subset, "_".join(subset))).alias("grouping"), *used)
+            return F.when(reduce(Column.__and__, (F.col(k).isNotNull() for k in subset)), named)
+
+        placed = F.explode(F.array_compact(F.array(*map(place, subsets)))).alias("_group")
+        present = reduce(Column.__and__, (F.col(s).isNotNull() for s in scope))
+        dealt = marked.where(present).repartition(tasks, *scope).select(*scope, "_has", "_v", placed)
+        counts = dealt.select(*scope, "_has", "_v", "_group.*").groupBy(*group, "_has", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counts = subset_aggregate(
+            marked, keys, [F.count(F.lit(1)).alias("_n")],
+            scope=scope + ["_has", "_v"], subsets=subsets, names=names,
+        )
     has = F.col("_has")
     n = F.when(has, F.col("_n")).otherwise(F.lit(0))
     # Group totals and running counts use one ordered window (whole-group

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 500_000
 
 
-def dealt_by(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``df`` shuffled by ``keys`` into as many tasks as its rows need, so that none grows with the table.
+def tasks_for(stored: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks the rows of ``stored`` need, so that none grows with the table.
 
     The session's number of shuffle partitions is fixed, and adaptive execution merges
-    them by compressed size. Rows are counted first, which for a Parquet table reads only footers.
+    them by compressed size. Counting a Parquet table reads only footers.
     """
-    tasks = df.count() // rows_per_task + df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(tasks, *keys)
+    return stored.count() // rows_per_task + stored.sparkSession.sparkContext.defaultParallelism
+
+
+def dealt_by(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` shuffled by ``keys`` into as many tasks as its rows need."""
+    return df.repartition(tasks_for(df, rows_per_task), *keys)
 
 
 def latest_per_key(

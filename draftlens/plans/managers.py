@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.scalar import STARTING_SLOTS, ratio, truncate_to_int
 from draftlens.operators.grouping import grouped_statistics, unpivot_measures
 from draftlens.operators.rank import average_rank, sliced_average_rank, window_average_rank
+from draftlens.operators.series import tasks_for
 from draftlens.plans.squads import entries, owned_match_rows
 from draftlens.plans.transfers import transfer_counts
 from draftlens.session import run_dir
@@ -42,6 +43,10 @@ STATS_MEASURES = [
 ]
 
 
+#: Each gives 12 values, and each value is in three groups.
+WEEKS_PER_TASK = 25_000
+
+
 def _zero_filled(c: str, type_name: str):
     return F.coalesce(F.col(c), F.lit(0)).cast(type_name)
 
@@ -189,6 +194,7 @@ def manager_summary_stats(data: LeagueData) -> DataFrame:
         scope=["league_id", "measure"],
         subsets=[("entry",), ("event",), ("entry", "event")],
         names={("entry",): "entry", ("event",): "event", ("entry", "event"): "entry_event"},
+        tasks=tasks_for(data.manager_history, rows_per_task=WEEKS_PER_TASK),
     ).select(
         "grouping", "league_id", "entry", "event", "measure",
         "sum", "max", "min", "count", "mean", "median", "mode", "nunique", "std",

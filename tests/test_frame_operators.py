@@ -191,3 +191,14 @@ def test_pivot_refuses_two_rows_for_one_cell(spark):
     with pytest.raises(Exception, match="more than one row for event 1"):
         pivot_matrix(df, ["m"], "event", [1, 2], "v", "gw_").collect()
     assert pivot_matrix(df, ["m"], "event", [2], "v", "gw_").count() == 2
+
+
+def test_grouped_statistics_can_shuffle_rows_once(spark, capsys):
+    rows = [("x", 1, 1, 2.0), ("x", 1, 2, 2.0), ("x", 2, None, None), ("y", 1, 1, 5.0), ("x", None, 2, 7.0), (None, 1, 1, 1.0)]
+    long = spark.createDataFrame(rows, "measure string, a int, b int, value double")
+    names = {("a",): "first"}
+    counted = grouped_statistics(long, ["a", "b"], scope=["measure"], names=names)
+    dealt = grouped_statistics(long, ["a", "b"], scope=["measure"], names=names, tasks=3)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, counted.collect()))
+    dealt.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
