@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from draftlens.plans import squads
-from draftlens.plans.market import transfer_distinct_counts
-from draftlens.plans.transfers import league_transactions
+from draftlens.plans.market import transfer_distinct_counts, waiver_order_fairness
+from draftlens.plans.ownership import ownership_share, squad_totals
+from draftlens.plans.transfers import league_transactions, waiver_demand
 from draftlens.sources.tables import LeagueData, stream_table
 from draftlens.streaming.squads import GW_SQUADS_SCHEMA, squad_store, stream_squad_upsert
 from draftlens.streaming.transfers import TRANSACTIONS_SCHEMA, counts_store, stream_transfer_counts
@@ -110,3 +111,25 @@ def test_match_rows_of_all_leagues_are_not_shuffled(spark, capsys):
     free = {(7, 12), (7, 13), (7, 14), (8, 10), (8, 11), (8, 12), (8, 13), (8, 14)}
     assert found == owned | {(*row, None, None) for row in free}
     assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "element" in line]
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def _requests(spark) -> LeagueData:
+    rows = [(1, 1, 1, 5, 6, "w", "a", ""), (2, 1, 1, 5, 7, "w", None, ""), (3, 2, 1, 5, 7, "w", "di", ""), (4, 3, 1, 5, 6, "f", "a", "")]
+    return LeagueData(spark, frames={
+        "transactions": spark.createDataFrame(rows, TRANSACTIONS_SCHEMA),
+        # Entry 3 plays in two leagues.
+        "league_entries": spark.createDataFrame([(1, 7, "A"), (2, 7, "B"), (3, 7, "C"), (3, 8, "C")], "entry_id bigint, league_id bigint, short_name string"),
+        "waiver_orders": spark.createDataFrame([(1, 1, 2), (2, 1, 1)], "entry bigint, event int, waiver_pick int"),
+    })
+
+
+def test_waiver_order_is_judged_in_tasks_that_grow_in_number(spark, capsys):
+    found = waiver_order_fairness(_requests(spark))
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 2, 1, 1, 0)]
+    assert _plan(found, capsys).count("REPARTITION_BY_NUM") == 3
