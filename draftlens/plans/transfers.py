@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import ratio, rounded_share
 from draftlens.operators.grouping import subset_aggregate
-from draftlens.operators.series import dealt_by, dense_grid, latest_per_key
+from draftlens.operators.series import dealt_by, dense_grid, latest_per_key, tasks_for
 from draftlens.plans.squads import entries
 from draftlens.sources.payloads import trade_rows
 from draftlens.sources.tables import LeagueData
@@ -128,18 +128,32 @@ def waiver_summary(data: LeagueData) -> DataFrame:
 def waiver_demand(data: LeagueData) -> DataFrame:
     """Requests per player and gameweek across all leagues.
 
-    The season's most wanted player is a hot key; every aggregate here is
-    partial (counts, and distinct counts that Spark first deduplicates on
-    the key plus the counted column), so his rows are pre-aggregated in
-    every task before they meet.
+    Requests are counted per entry first, then per league, so that each entry and
+    each league is one row when the counts of all leagues are added up. The
+    season's most wanted player is a hot key only there, and is added up in every
+    task before his rows meet.
     """
-    return league_transactions(data).groupBy("event", "element_in").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("entry").alias("entries"),
-        F.count_distinct("league_id").alias("leagues"),
-        F.count_if(F.col("result") == F.lit(ACCEPTED)).alias("accepted"),
-        F.count_if(F.col("result").isin("di", "do")).alias("failed"),
-        F.count_if(F.col("result").isNull()).alias("pending"),
+    player = ["event", "element_in"]
+    counts = {
+        "requests": F.count(F.lit(1)),
+        "accepted": F.count_if(F.col("result") == F.lit(ACCEPTED)),
+        "failed": F.count_if(F.col("result").isin("di", "do")),
+        "pending": F.count_if(F.col("result").isNull()),
+    }
+    by_entry = league_transactions(data).groupBy("entry", *player).agg(
+        *(count.alias(name) for name, count in counts.items()), F.collect_set("league_id").alias("leagues")
+    )
+    placed = by_entry.select(*player, *counts, F.posexplode_outer("leagues").alias("place", "league_id"))
+    # An entry of several leagues counts once, but in each of them.
+    once = F.coalesce("place", F.lit(0)) == 0
+    by_league = placed.repartition(tasks_for(data.transactions), "league_id", "event").groupBy("league_id", *player).agg(
+        F.count_if(once).alias("entries"), *(F.sum(F.when(once, F.col(name))).alias(name) for name in counts)
+    )
+    return by_league.groupBy(*player).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("entries").alias("entries"),
+        F.count("league_id").alias("leagues"),
+        *(F.sum(name).alias(name) for name in ("accepted", "failed", "pending")),
     )
 
 

@@ -129,6 +129,14 @@ def _requests(spark) -> LeagueData:
     })
 
 
+def test_demand_meets_league_by_league_in_tasks_that_grow_in_number(spark, capsys):
+    found = waiver_demand(_requests(spark))
+    counts = ["requests", "entries", "leagues", "accepted", "failed", "pending"]
+    assert [tuple(r) for r in found.select(*counts).collect()] == [(5, 3, 2, 3, 1, 1)]
+    plan = _plan(found, capsys)
+    assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_waiver_order_is_judged_in_tasks_that_grow_in_number(spark, capsys):
     found = waiver_order_fairness(_requests(spark))
     assert [tuple(r) for r in found.collect()] == [(7, 1, 2, 1, 1, 0)]
