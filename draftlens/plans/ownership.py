@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators.grouping import subset_aggregate
-from draftlens.operators.series import consecutive_runs
+from draftlens.operators.series import consecutive_runs, tasks_for
 from draftlens.plans.players import players_annotated
 from draftlens.plans.squads import (
+    SQUADS_PER_TASK,
     entries,
     history_rows,
     latest_squads,
@@ -152,15 +153,18 @@ def squad_position_order(data: LeagueData) -> DataFrame:
 
 
 def ownership_share(data: LeagueData) -> DataFrame:
-    """Share of leagues owning, and starting, each player in each gameweek."""
+    """Share of leagues owning, and starting, each player in each gameweek.
+
+    Picks of a league's gameweek meet in one task, which leaves a row per player.
+    """
     squads = latest_squads(data).select("manager", "event").join(
         data.league_entries.select(F.col("entry_id").alias("manager"), "league_id"), "manager"
     )
     leagues = squads.groupBy("event").agg(F.count_distinct("league_id").alias("leagues"))
-    picks = league_picks(data)
-    owned = picks.groupBy("event", "element").agg(
-        F.count_distinct("league_id").alias("owned_leagues"),
-        F.count_distinct(F.when(F.col("started"), F.col("league_id"))).alias("started_leagues"),
+    picks = league_picks(data).repartition(tasks_for(data.gw_squads, SQUADS_PER_TASK), "league_id", "event")
+    by_league = picks.where("league_id is not null").groupBy("league_id", "event", "element").agg(F.bool_or("started").alias("started"))
+    owned = by_league.groupBy("event", "element").agg(
+        F.count("*").alias("owned_leagues"), F.count_if("started").alias("started_leagues")
     )
     out = owned.join(leagues, "event")
     return out.select(

@@ -141,3 +141,22 @@ def test_waiver_order_is_judged_in_tasks_that_grow_in_number(spark, capsys):
     found = waiver_order_fairness(_requests(spark))
     assert [tuple(r) for r in found.collect()] == [(7, 1, 2, 1, 1, 0)]
     assert _plan(found, capsys).count("REPARTITION_BY_NUM") == 3
+
+
+def _squads(spark) -> LeagueData:
+    picks = "array<struct<element bigint, position int>>"
+    fetches = [(1, 1, 0, [(5, 1), (6, 12)]), (2, 1, 0, [(6, 1)]), (3, 1, 0, [(6, 13)])]
+    return LeagueData(spark, frames={
+        "gw_squads": spark.createDataFrame(fetches, f"manager bigint, event int, fetched_at int, picks {picks}"),
+        "league_entries": spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "entry_id bigint, league_id bigint"),
+        "player_history": spark.createDataFrame(
+            [(10, 5, 1, 2, 90), (11, 6, 1, 3, 80), (12, 9, 1, 4, 70)], "id bigint, element bigint, event int, total_points int, minutes int"
+        ),
+    })
+
+
+def test_ownership_share_leaves_a_row_per_player_and_league_before_counting(spark, capsys):
+    found = ownership_share(_squads(spark))
+    rows = {r.element: (r.owned_leagues, r.started_leagues, r.leagues) for r in found.collect()}
+    assert rows == {5: (1, 1, 2), 6: (2, 1, 2)}
+    assert "Expand" not in _plan(found, capsys)
