@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftlens.operators.grouping import subset_aggregate
 from draftlens.operators.series import consecutive_runs, tasks_for
 from draftlens.plans.players import players_annotated
 from draftlens.plans.squads import (
@@ -72,33 +71,33 @@ def owned_history(data: LeagueData) -> DataFrame:
     return data.derived("owned_history", build)
 
 
-def _totals() -> list:
-    return [
-        F.count(F.lit(1)).alias("matches"),
-        F.sum("total_points").cast("long").alias("total_points"),
-        F.sum("minutes").cast("long").alias("minutes"),
-    ]
-_GROUPINGS = {("manager",): "manager", ("event",): "event", ("manager", "event"): "manager_event"}
+_TOTALS = ["matches", "total_points", "minutes"]
 
 
 def squad_totals(data: LeagueData) -> DataFrame:
     """Match points of benched, started and all rows by owner, by gameweek and by both.
 
-    Owned rows are tagged with their sets ('all' plus 'started' or 'bench')
-    and aggregated in one grouping-sets pass. Unowned rows only count in the
-    'all' by-gameweek totals, which are computed without building the
+    Owned rows are summed per squad first and then tagged with their sets ('all'
+    plus 'started' or 'bench'). An owner's squads stay in one task. Unowned rows only
+    count in the 'all' by-gameweek totals, which are computed without building the
     league-by-match product: per league and gameweek they are the whole
     gameweek's matches, plus owned rows, minus the distinct owned matches.
     """
     owned = owned_match_rows(data).withColumnRenamed("entry", "manager")
-    tagged = owned.withColumn(
-        "row_set",
-        F.explode(F.array(F.lit("all"), F.when(F.col("started"), "started").otherwise("bench"))),
+    added = [F.sum(name).alias(name) for name in _TOTALS]
+    squads = owned.groupBy("league_id", "manager", "event", "started").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("total_points").alias("total_points"), F.sum("minutes").alias("minutes")
     )
-    by_owner = subset_aggregate(
-        tagged, ["manager", "event"], _totals(), scope=["row_set", "league_id"],
-        subsets=list(_GROUPINGS), names=_GROUPINGS,
-    ).where(~((F.col("row_set") == "all") & (F.col("grouping") == "event")))
+    row_sets = F.explode(F.array(F.lit("all"), F.when(F.col("started"), "started").otherwise("bench")))
+    tagged = squads.withColumn("row_set", row_sets).groupBy("row_set", "league_id", "manager", "event").agg(*added)
+    week = lambda grouping, event: F.struct(F.lit(grouping).alias("grouping"), event.alias("event"), *_TOTALS)
+    seasons = tagged.groupBy("row_set", "league_id", "manager").agg(
+        F.collect_list(week("manager_event", F.col("event"))).alias("weeks"), *added
+    )
+    season = week("manager", F.lit(None).cast(owned.schema["event"].dataType))
+    by_manager = seasons.select("row_set", "league_id", "manager", F.inline(F.array_append("weeks", season)))
+    by_event = tagged.where("row_set != 'all'").groupBy("row_set", "league_id", "event").agg(*added).withColumn("grouping", F.lit("event"))
+    by_owner = by_manager.unionByName(by_event, allowMissingColumns=True)
 
     history = history_rows(data)
     whole = history.groupBy("event").agg(
@@ -106,28 +105,21 @@ def squad_totals(data: LeagueData) -> DataFrame:
         F.sum("total_points").alias("h_points"),
         F.sum("minutes").alias("h_minutes"),
     )
-    with_owner = owned.groupBy("league_id", "event").agg(
-        F.count(F.lit(1)).alias("o_matches"),
-        F.sum("total_points").alias("o_points"),
-        F.sum("minutes").alias("o_minutes"),
-    )
-    distinct_owned = (
-        owned.dropDuplicates(["league_id", "id"])
+    # Each match with its owners but the first, who count on top of the whole gameweek.
+    again = lambda name: F.coalesce(F.sum(name), F.lit(0)) - F.coalesce(F.first(name), F.lit(0))
+    with_owner = (
+        owned.repartition(tasks_for(data.gw_squads, SQUADS_PER_TASK), "league_id", "event")
+        .groupBy("league_id", "event", "id")
+        .agg((F.count(F.lit(1)) - 1).alias("matches"), again("total_points").alias("points"), again("minutes").alias("minutes"))
         .groupBy("league_id", "event")
-        .agg(
-            F.count(F.lit(1)).alias("d_matches"),
-            F.sum("total_points").alias("d_points"),
-            F.sum("minutes").alias("d_minutes"),
-        )
+        .agg(*(F.sum(name).alias(f"o_{name}") for name in ("matches", "points", "minutes")))
     )
     grid = league_events(data, history).join(whole, "event")
-    all_by_event = grid.join(with_owner, ["league_id", "event"], "left").join(
-        distinct_owned, ["league_id", "event"], "left"
-    )
+    all_by_event = grid.join(with_owner, ["league_id", "event"], "left")
 
     def total(kind: str):
-        h, o, d = (F.coalesce(F.col(f"{p}_{kind}"), F.lit(0)) for p in ("h", "o", "d"))
-        return (h + o - d).cast("long")
+        h, o = (F.coalesce(F.col(f"{p}_{kind}"), F.lit(0)) for p in ("h", "o"))
+        return (h + o).cast("long")
 
     all_rows = all_by_event.select(
         F.lit("all").alias("row_set"), F.lit("event").alias("grouping"), "league_id",

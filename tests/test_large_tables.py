@@ -160,3 +160,12 @@ def test_ownership_share_leaves_a_row_per_player_and_league_before_counting(spar
     rows = {r.element: (r.owned_leagues, r.started_leagues, r.leagues) for r in found.collect()}
     assert rows == {5: (1, 1, 2), 6: (2, 1, 2)}
     assert "Expand" not in _plan(found, capsys)
+
+
+def test_squad_totals_stay_with_their_owner(spark, capsys):
+    found = squad_totals(_squads(spark))
+    rows = {(r.row_set, r.grouping, r.league_id, r.manager, r.event): (r.matches, r.total_points, r.minutes) for r in found.collect()}
+    assert rows["all", "event", 7, None, 1] == (4, 12, 320)
+    assert rows["bench", "event", 7, None, 1] == rows["bench", "manager", 7, 1, None] == (1, 3, 80)
+    assert rows["all", "manager", 7, 1, None] == rows["all", "manager_event", 7, 1, 1] == (2, 5, 170)
+    assert "Expand" not in _plan(found, capsys)
