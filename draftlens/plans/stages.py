@@ -11,8 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.operators.series import tasks_for
 from draftlens.plans import charts, draft, lineup, managers, ownership, players, transfers
-from draftlens.plans.squads import latest_squads, owned_match_rows
+from draftlens.plans.squads import SQUADS_PER_TASK, latest_squads, owned_match_rows
 from draftlens.session import run_dir
 from draftlens.sources import payloads as P
 from draftlens.sources.sinks import read_table, write_archive, write_table
@@ -142,6 +143,9 @@ def build_league_reports(data: LeagueData, out: str) -> dict[str, str]:
         written["ownership_history"]: ("ownership_history", ownership.ownership_history),
         written["current_ownership"]: ("current_ownership", ownership.current_ownership),
     })
+    # A written table has lost its order by owner; both steps that choose a line-up need it.
+    tasks = tasks_for(data.gw_squads, SQUADS_PER_TASK)
+    data.use("owned_history", ownership.owned_history(data).repartition(tasks, "manager"))
     data.use("unowned_history", ownership.ownership_history(data).where("manager is null"))
     _pin(data, {written["draft_picks_annotated"]: ("draft_picks_annotated", draft.draft_picks_annotated)})
     shared = {"manager_summary", "ownership_history", "current_ownership", "draft_picks_annotated"}

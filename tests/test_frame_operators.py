@@ -201,4 +201,4 @@ def test_grouped_statistics_can_shuffle_rows_once(spark, capsys):
     dealt = grouped_statistics(long, ["a", "b"], scope=["measure"], names=names, tasks=3)
     assert sorted(map(str, dealt.collect())) == sorted(map(str, counted.collect()))
     dealt.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Exchange") == 1

@@ -6,10 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from draftlens.plans import squads
+from draftlens.plans import squads, stages
 from draftlens.plans.market import transfer_distinct_counts, waiver_order_fairness
 from draftlens.plans.ownership import ownership_share, squad_totals
 from draftlens.plans.transfers import league_transactions, waiver_demand
+from draftlens.sources.sinks import write_table
 from draftlens.sources.tables import LeagueData, stream_table
 from draftlens.streaming.squads import GW_SQUADS_SCHEMA, squad_store, stream_squad_upsert
 from draftlens.streaming.transfers import TRANSACTIONS_SCHEMA, counts_store, stream_transfer_counts
@@ -116,7 +117,7 @@ def test_match_rows_of_all_leagues_are_not_shuffled(spark, capsys):
 def _plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
-    return capsys.readouterr().out
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
 def _requests(spark) -> LeagueData:
@@ -169,3 +170,16 @@ def test_squad_totals_stay_with_their_owner(spark, capsys):
     assert rows["bench", "event", 7, None, 1] == rows["bench", "manager", 7, 1, None] == (1, 3, 80)
     assert rows["all", "manager", 7, 1, None] == rows["all", "manager_event", 7, 1, 1] == (2, 5, 170)
     assert "Expand" not in _plan(found, capsys)
+
+
+def test_report_stage_shuffles_owned_matches_once_for_line_ups(spark, sf0001, monkeypatch):
+    plans = {}
+
+    def write(df, path, *args):
+        plans[path.rsplit("/", 1)[-1]] = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+        return write_table(df, path, *args)
+
+    monkeypatch.setattr(stages, "write_table", write)
+    stages.build_league_reports(LeagueData(spark, sf0001), _scratch())
+    shuffles = [line for line in plans["ideal_lineup"].splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "position" in line]
