@@ -8,11 +8,13 @@ from datetime import datetime
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from draftlens import LeagueData
 from draftlens.operators.columns import column_statistics
+from draftlens.plans import trade_ideas
 from draftlens.plans.odds import title_odds, winning_chances
 from draftlens.plans.trade_ideas import trade_suggestions
 
@@ -134,3 +136,17 @@ def test_statistics_of_columns_of_any_type_and_name(spark):
     assert of("a", "items") == [2, 1, None, None, None]
     assert of("a", "time") == [2, 2, None, None, None]
     assert found["a", "n"].std == pytest.approx(2**0.5) and found["b", "n"].std is None
+
+
+def test_pairs_of_squads_with_equal_positions_are_worked_out_together(monkeypatch):
+    draw = random.Random(5)
+    kinds = [kind for kind, n in zip(KINDS, (2, 5, 5, 3)) for _ in range(n)]
+    squad = lambda first: [{"position": kind, "element": first + i, "form": draw.randint(-1, 30)} for i, kind in enumerate(kinds)]
+    pairs = [{"league_id": 1, "entry_a": i, "entry_b": 1000 + i, "squad_a": squad(0), "squad_b": squad(100)} for i in range(150)]
+    batch = pa.RecordBatch.from_pylist(pairs)
+    alone = [row for i in range(len(batch)) for found in trade_ideas._search([batch.slice(i, 1)]) for row in found.to_pylist()]
+    calls, best_trades = [], trade_ideas.best_trades
+    monkeypatch.setattr(trade_ideas, "best_trades", lambda *sides: calls.append(sides) or best_trades(*sides))
+    together = [row for found in trade_ideas._search([batch]) for row in found.to_pylist()]
+    assert together and together == alone
+    assert len(calls) == 3
