@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from draftlens.sources import landing
 from draftlens.sources.landing import load_landed_files
 from draftlens.streaming.squads import run_stream_squad_upsert
 from draftlens.streaming.transfers import run_stream_transfer_success
@@ -69,3 +70,15 @@ def test_streams_take_tables_stored_as_folders(spark, sf0001, job, tables):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     whole, parts = job(spark, sf0001).collect(), job(spark, folder).collect()
     assert whole and sorted(map(str, whole)) == sorted(map(str, parts))
+
+
+def test_files_are_listed_in_tasks_and_loaded_in_batches(spark, monkeypatch):
+    base = Path(tempfile.mkdtemp(prefix="draftlens-test-"))
+    names = [f"entry/{i}/event/{i % 3}/{i}.json" for i in range(60)]
+    # Made-up documents; the last two are hidden or unfinished.
+    _write(base / "files", dict.fromkeys([*names, ".6.json.crc", "_temporary/7.json"], "{}"))
+    # Replaced in this process alone: tasks still list folders, the driver can't.
+    monkeypatch.setattr(landing.fs, "FileSystem", None)
+    found = load_landed_files(spark, str(base / "files"), str(base / "store"), 1, files_per_batch=25)
+    assert sorted(r.file_name for r in found.collect()) == sorted(names)
+    assert landing.landed_store(spark, str(base / "store/table")).latest_version() == 2
