@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +18,8 @@ def frequent_sets(baskets: DataFrame, items: str, least_share: float) -> DataFra
     ``items`` is an array; nulls and repeats in it don't count, nor do baskets
     without items. The search goes level by level: pairs are formed only of items that
     are frequent on their own, and triples only of frequent pairs. Each basket forms
-    its own sets, and they are counted before they are shuffled. Baskets must be
-    small, as squads are: one of n frequent items forms n * n / 2 pairs.
+    its own sets, and only counts of sets are shuffled. Baskets must be small, as
+    squads are: one of n frequent items forms n * n / 2 pairs. They are read four times.
 
     Returns ``item_1`` < ``item_2`` < ``item_3`` (null in a pair), ``baskets`` that hold
     the set, their ``share`` of all, and ``lift``: the share relative to what chance
@@ -30,25 +36,51 @@ def frequent_sets(baskets: DataFrame, items: str, least_share: float) -> DataFra
     if not counts:
         kind = singles.schema["item"].dataType.simpleString()
         return spark.createDataFrame([], f"item_1 {kind}, item_2 {kind}, item_3 {kind}, baskets long, share double, lift double")
-    frequent = F.array(*(F.lit(item) for item in sorted(counts))).cast(held.schema["items"].dataType)
-    kept = held.select(F.monotonically_increasing_id().alias("basket"), F.array_sort(F.array_intersect("items", frequent)).alias("items"))
-    after = lambda i: F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0)))
-    pairs_of = F.flatten(F.transform("items", lambda a, i: F.transform(after(i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    formed = kept.select("basket", F.explode(pairs_of).alias("pair"))
-    pairs = formed.groupBy("pair").agg(F.count("*").alias("baskets")).where(enough)
-
-    together = formed.join(pairs.select("pair"), "pair").groupBy("basket").agg(F.collect_set("pair").alias("pairs"))
-    third = lambda p: F.transform(
-        F.filter("pairs", lambda q: (q["a"] == p["a"]) & (q["b"] > p["b"]) & F.array_contains("pairs", F.struct(p["b"].alias("a"), q["b"].alias("b")))),
-        lambda q: F.struct(p["a"].alias("a"), p["b"].alias("b"), q["b"].alias("c")),
-    )
-    triples = together.select(F.explode(F.flatten(F.transform("pairs", third))).alias("set")).groupBy("set").agg(F.count("*").alias("baskets")).where(enough)
+    kind = held.schema["items"].dataType.elementType
+    names = sorted(counts)
+    sets = f"a {kind.simpleString()}, b {kind.simpleString()}, c {kind.simpleString()}, baskets long"
+
+    def frequent(pairs: np.ndarray | None) -> DataFrame:
+        return held.mapInArrow(_count_sets(names, pairs), sets).groupBy("a", "b", "c").agg(F.sum("baskets").alias("baskets")).where(enough)
+
+    # These are few as well: at most (pairs in a basket) / least_share.
+    pairs = frequent(None).collect()
+    together, place = np.zeros((len(names), len(names)), bool), {item: i for i, item in enumerate(names)}
+    for pair in pairs:
+        together[place[pair.a], place[pair.b]] = True
 
     own = F.create_map(*(F.lit(x) for item, n in counts.items() for x in (item, n / total)))
-    kind = held.schema["items"].dataType.elementType
-    found = pairs.select("pair.a", "pair.b", F.lit(None).cast(kind).alias("c"), "baskets").unionAll(triples.select("set.*", "baskets"))
+    found = spark.createDataFrame(pairs, sets).unionAll(frequent(together))
     share = F.col("baskets") / F.lit(total)
     chance = own[F.col("a")] * own[F.col("b")] * F.when(F.col("c").isNull(), 1.0).otherwise(own[F.col("c")])
     return found.select(
         F.col("a").alias("item_1"), F.col("b").alias("item_2"), F.col("c").alias("item_3"), "baskets", share.alias("share"), (share / chance).alias("lift")
     )
+
+
+def _count_sets(names: list, pairs: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the pairs of ``names`` in baskets of sorted items or, given which ``pairs`` are frequent, the triples made of those."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            baskets, n = batch.column(0), len(names)
+            known = pa.array(names, baskets.type.value_type)
+            items = pc.fill_null(pc.index_in(baskets.flatten(), known), -1).to_numpy().astype(np.int64)
+            owner = pc.list_parent_indices(baskets).to_numpy()[items >= 0]
+            items = items[items >= 0]
+            sizes = np.bincount(owner, minlength=len(baskets))
+            codes = [np.empty(0, np.int64)]
+            for size in np.unique(sizes[sizes > (1 if pairs is None else 2)]).tolist():
+                alike = items[sizes[owner] == size].reshape(-1, size)
+                a, b, *c = (alike[:, at].ravel() for at in np.array(list(combinations(range(size), 2 if pairs is None else 3))).T)
+                if c:
+                    kept = pairs[a, b] & pairs[a, c[0]] & pairs[b, c[0]]
+                    a, b, c = a[kept], b[kept], c[0][kept]
+                codes.append((a * n + b) * n + (c if pairs is not None else 0))
+            codes, baskets = np.unique(np.concatenate(codes), return_counts=True)
+            a, b, c = (known.take(pa.array(x)) for x in (codes // n // n, codes // n % n, codes % n))
+            if pairs is None:
+                c = pa.nulls(len(codes), known.type)
+            yield pa.RecordBatch.from_arrays([a, b, c, pa.array(baskets.astype(np.int64))], ["a", "b", "c", "baskets"])
+
+    return count

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.scalar import is_starter
 from draftlens.operators.itemsets import frequent_sets
-from draftlens.operators.series import dealt_by, latest_per_key
+from draftlens.operators.series import dealt_by, latest_per_key, tasks_for
 from draftlens.session import run_dir
 from draftlens.sources.tables import LeagueData
 
@@ -147,9 +147,16 @@ def ownership_rows(data: LeagueData, history: DataFrame | None = None) -> DataFr
 
 
 def players_owned_together(data: LeagueData, least_share: float = 0.005) -> DataFrame:
-    """Pairs and triples of players that squads often list together, over all leagues and gameweeks."""
+    """Pairs and triples of players that squads often list together, over all leagues and gameweeks.
+
+    Of a fetch, only its players are shuffled, once: the latest squads are written and then read for each count.
+    """
     managers = data.league_entries.select(F.col("entry_id").alias("manager"))
-    squads = latest_squads(data).join(managers, "manager", "left_semi").select(F.col("picks.element").alias("players"))
+    fetches = data.gw_squads.select("manager", "event", "fetched_at", F.col("picks.element").alias("players"))
+    dealt = fetches.repartition(tasks_for(data.gw_squads, SQUADS_PER_TASK), "manager")
+    path = run_dir(data.spark, "squads_together")
+    latest_per_key(dealt, ["manager", "event"], "fetched_at", ["players"]).join(managers, "manager", "left_semi").select("players").write.parquet(path)
+    squads = data.spark.read.parquet(path)
     found = frequent_sets(squads, "players", least_share)
     return found.select(*(F.col(f"item_{i}").alias(f"element_{i}") for i in (1, 2, 3)), F.col("baskets").alias("squads"), "share", "lift")
 

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from draftlens.operators.itemsets import frequent_sets
 from draftlens.plans import squads, stages
 from draftlens.plans.market import transfer_distinct_counts, waiver_order_fairness
 from draftlens.plans.ownership import ownership_share, squad_totals
@@ -183,3 +184,11 @@ def test_report_stage_shuffles_owned_matches_once_for_line_ups(spark, sf0001, mo
     stages.build_league_reports(LeagueData(spark, sf0001), _scratch())
     shuffles = [line for line in plans["ideal_lineup"].splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "position" in line]
+
+
+def test_only_counts_of_sets_are_shuffled(spark, capsys):
+    baskets = spark.createDataFrame([([1, 2, 3],), ([3, 2, 1],), ([2, 4],)], "items array<long>")
+    found = frequent_sets(baskets, "items", 0.5)
+    assert sorted((r.item_1, r.item_2, r.item_3 or 0, r.baskets) for r in found.collect()) == [(1, 2, 0, 2), (1, 2, 3, 2), (1, 3, 0, 2), (2, 3, 0, 2)]
+    shuffles = [line for line in _plan(found, capsys).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(a#" in line for line in shuffles)
