@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.llm.components import smallest_reachable
-from draftlens.llm.repeats import SENT, Repeats, segmented, texts_of
+from draftlens.llm.repeats import SENT, Repeats
 from draftlens.llm.words import NOT_SPACE, mixed, split_words, text_slices
 
 _BYTES = np.arange(256)
@@ -18,6 +18,11 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _SLOTS = 1 << 18
 _PARTS = 64
 _SKETCH_WORDS = 4
+#: Sets of more n-grams than this have a second, longer sketch: the short one can't tell them apart.
+_LARGE = 512
+_SEGMENT_SHINGLES = 8 << 20
+#: Rows of 64 bits in the map of ids whose texts are read again.
+_MARKS = 1 << 17
 #: Bytes kept of an n-gram's hash: in a pair of texts of 20,000 words, one meets another by chance in 2,500 pairs.
 _SHORT = 5
 _FARTHER = 8
@@ -111,106 +116,117 @@ def join_near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent:
     it. ``folder`` takes the intermediate tables.
     """
     spark = docs.sparkSession
-    frequency = _frequencies(docs, width)
-    docs, segments = segmented(docs.withColumn("doc_id", F.col("doc_id").cast("long")))
-    shared = Repeats(segments, exact=False)
-
-    def first_tokens(key: tuple, table: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.uint64)]
-        for _, texts in texts_of(table):
-            sets = _Sets(texts, width, frequency)
-            keys = sets.keys()
-            _, one = np.unique(keys, return_index=True)
-            found.append(sets.ranked[sets.prefixes(percent) & np.isin(sets.owner, one)])
-        found = np.concatenate(found)
-        return shared.sent(key[0].as_py(), found, np.ones(len(found), bool))
-
-    def describe(key: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
-        member = shared.member(answer)
-        return pa.concat_tables([_described(ids, _Sets(texts, width, frequency), percent, member) for ids, texts in texts_of(table)])
-
-    own = docs.groupBy("segment")
-    answers = shared.repeated(own.applyInArrow(first_tokens, SENT))
-    own.cogroup(answers.groupBy("segment")).applyInArrow(
-        describe,
-        "doc_id long, n_shingles long, node long, tokens array<long>, places array<int>, sketch binary, shingles binary",
-    ).write.option("compression", "zstd").parquet(f"{folder}/sets")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs.mapInArrow(
+        _describe(width, percent, _frequencies(docs, width)),
+        "doc_id long, n_shingles long, node long, sketch binary, outline binary, tokens array<long>",
+    ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    roots = _link_sets(sets.where(F.size("tokens") > 0), percent, folder)
+    _shared_tokens(sets).dropDuplicates(["node"]).write.parquet(f"{folder}/nodes")
+    roots = _link_sets(spark.read.parquet(f"{folder}/nodes"), docs, width, percent, folder)
     joined = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
     least = joined.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     component = F.when(F.col("n_shingles") > 0, F.col("least"))
     return joined.join(least, "class", "left").select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
 
 
-def _described(ids: pa.Array, sets: _Sets, percent: int, member) -> pa.Table:
-    """A row per text; tokens, sketch and set only if another text shares one of its first tokens."""
-    first = np.flatnonzero(sets.prefixes(percent))
-    first = first[member(sets.ranked[first])]
-    bounds = np.searchsorted(sets.owner[first], np.arange(len(ids) + 1)).astype(np.int32)
-    full = np.diff(bounds) > 0
-    bits = np.zeros((len(ids), 64 * _SKETCH_WORDS), np.int64)
-    np.add.at(bits, (sets.owner, (mixed(sets.tokens) % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64)), 1)
-    sketches = np.packbits((bits & 1).astype(np.uint8), axis=1)
-    short = (sets.tokens >> np.uint64(64 - 8 * _SHORT)).view(np.uint8).reshape(-1, 8)[:, :_SHORT]
-    parts = [np.ascontiguousarray(short[a:b].T).tobytes() if f else None for a, b, f in zip(sets.bounds, sets.bounds[1:], full)]
-    return pa.table(
-        {
-            "doc_id": ids,
-            "n_shingles": pa.array(sets.sizes.astype(np.int64)),
-            "node": pa.array(sets.keys()),
-            "tokens": pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.ranked[first].view(np.int64))),
-            "places": pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.place[first].astype(np.int32))),
-            "sketch": pa.array([s.tobytes() if f else None for s, f in zip(sketches, full)], pa.binary()),
-            "shingles": pa.array(parts, pa.binary()),
-        }
+def _describe(width: int, percent: int, frequency: np.ndarray):
+    """A row per text: its set's size, hash, sketches and first tokens."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to in text_slices(batch.column(1)):
+                sets = _Sets(batch.column(1).slice(at, to - at), width, frequency)
+                first = sets.prefixes(percent)
+                bounds = np.searchsorted(sets.owner[first], np.arange(to - at + 1)).astype(np.int32)
+                bits = np.zeros((to - at, 64 * _SKETCH_WORDS), np.int64)
+                spread = mixed(sets.tokens)
+                np.add.at(bits, (sets.owner, (spread % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64)), 1)
+                sketches = np.packbits((bits & 1).astype(np.uint8), axis=1)
+                columns = {
+                    "doc_id": batch.column(0).slice(at, to - at),
+                    "n_shingles": pa.array(sets.sizes.astype(np.int64)),
+                    "node": pa.array(sets.keys()),
+                    "sketch": pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+                    "outline": pa.array([_outline(spread[a:b]) for a, b in zip(sets.bounds, sets.bounds[1:])], pa.binary()),
+                    "tokens": pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.ranked[first].view(np.int64))),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return describe
+
+
+def _outline(spread: np.ndarray) -> bytes | None:
+    """Parities of a large set's n-grams in at least half as many slots, a power of two."""
+    if len(spread) <= _LARGE:
+        return None
+    slots = 1 << (len(spread) // 2).bit_length()
+    counts = np.bincount((spread % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """The sets that share a first token with another text, with these tokens and their places."""
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    segments = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _SEGMENT_SHINGLES + 1)
+    shared = Repeats(segments, exact=False)
+
+    def first_tokens(key: tuple, table: pa.Table) -> pa.Table:
+        _, one = np.unique(table["node"].to_numpy(), return_index=True)
+        found = table["tokens"].combine_chunks().take(pa.array(one)).flatten().to_numpy().view(np.uint64)
+        return shared.sent(key[0].as_py(), found, np.ones(len(found), bool))
+
+    def keep_shared(key: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lengths = table["tokens"].combine_chunks().value_lengths().to_numpy() if len(table) else np.empty(0, np.int64)
+        tokens = table["tokens"].combine_chunks().flatten().to_numpy() if len(table) else np.empty(0, np.int64)
+        owner = np.repeat(np.arange(len(table)), lengths)
+        places = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        kept = shared.member(answer)(tokens.view(np.uint64))
+        bounds = pa.array(np.searchsorted(owner[kept], np.arange(len(table) + 1)).astype(np.int32))
+        out = table.select(["doc_id", "node", "size", "sketch", "outline"])
+        out = out.append_column("tokens", pa.ListArray.from_arrays(bounds, pa.array(tokens[kept])))
+        out = out.append_column("places", pa.ListArray.from_arrays(bounds, pa.array(places[kept].astype(np.int32))))
+        return out.filter(pa.array(np.diff(bounds.to_numpy()) > 0))
+
+    segment = F.pmod(F.xxhash64("doc_id", "node"), F.lit(segments)).alias("segment")
+    size = F.col("n_shingles").cast("int").alias("size")
+    own = sets.where("n_shingles > 0").select("doc_id", "node", size, "sketch", "outline", "tokens", segment).groupBy("segment")
+    answers = shared.repeated(own.applyInArrow(first_tokens, SENT))
+    return own.cogroup(answers.groupBy("segment")).applyInArrow(
+        keep_shared, "doc_id long, node long, size int, sketch binary, outline binary, tokens array<long>, places array<int>"
     )
 
 
-def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _link_sets(nodes: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The root of every distinct set that is linked to another (``node``, ``root``).
 
     The sets that share a token stand in order of size. The first round compares
     neighbours, later ones sets ever farther apart, and only sets not yet connected.
+    Only the texts of pairs that both sketches let through are read again.
     """
-    spark = sets.sparkSession
+    spark = nodes.sparkSession
     pair = F.explode(F.arrays_zip("tokens", "places")).alias("pair")
-    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets.select("doc_id", "node", F.col("n_shingles").cast("int").alias("size"), "sketch", "tokens", "places").join(
-        first, ["doc_id", "node"]
-    ).dropDuplicates(["node"]).select("node", "size", "sketch", pair).select(
-        F.col("pair.tokens").alias("token"), "size", "node", F.col("pair.places").alias("place"), "sketch"
-    ).write.parquet(f"{folder}/postings")
-    first.write.parquet(f"{folder}/first")
-    shingles = sets.select("doc_id", "node", "shingles")
-    first = spark.read.parquet(f"{folder}/first")
-    postings = spark.read.parquet(f"{folder}/postings")
-    roots, near, turn = first.select("node", F.col("node").alias("root")).limit(0), 1, 0
+    posting = F.col("pair.tokens").alias("token"), "size", "node", F.col("pair.places").alias("place"), "root", "sketch"
+    outlines = nodes.select("node", "size", "outline")
+    roots, near, turn = nodes.select("node", F.col("node").alias("root")).limit(0), 1, 0
+    rooted = nodes.withColumn("root", F.col("node")).select("size", "node", "root", "sketch", pair).select(*posting)
     while True:
-        # Only tokens whose sets aren't all connected yet, and not all compared, go on.
-        rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-        apart = apart.where((F.col("low") != F.col("high")) & (F.col("n") > near)).select("token")
-        rooted.join(apart, "token").write.parquet(f"{folder}/open/{turn}")
-        rooted = spark.read.parquet(f"{folder}/open/{turn}")
-        if rooted.isEmpty():
-            return roots
-        postings = rooted.drop("root")
         far = near * (_FARTHER if turn else 2)
-        pairs = (
-            rooted.repartition("token")
-            .sortWithinPartitions("token", "size", "node")
-            .select("token", "size", "node", "place", "root", "sketch")
-            .mapInArrow(_pairs(near, far, percent), "a long, b long")
-            .distinct()
-        )
-        pairs.write.parquet(f"{folder}/pairs/{turn}")
+        rooted.repartition("token").sortWithinPartitions("token", "size", "node").mapInArrow(
+            _pairs(near, far, percent), "a long, b long"
+        ).distinct().write.parquet(f"{folder}/pairs/{turn}")
         found = spark.read.parquet(f"{folder}/pairs/{turn}")
         if not found.isEmpty():
-            needed = found.select("a").union(found.select("b")).distinct().toDF("node").join(first, "node")
+            found.join(outlines.toDF("a", "size_a", "outline_a"), "a").join(outlines.toDF("b", "size_b", "outline_b"), "b").select(
+                "a", "b", "size_a", "size_b", "outline_a", "outline_b"
+            ).mapInArrow(_alike(percent), "a long, b long").write.parquet(f"{folder}/likely/{turn}")
+            found = spark.read.parquet(f"{folder}/likely/{turn}")
+            needed = found.select("a").union(found.select("b")).distinct().toDF("node").join(nodes.select("node", "doc_id"), "node")
             needed.write.parquet(f"{folder}/needed/{turn}")
             needed = spark.read.parquet(f"{folder}/needed/{turn}")
-            shingles.join(needed, ["doc_id", "node"], "left_semi").drop("doc_id").write.parquet(f"{folder}/compared/{turn}")
+            again = _with_ids(docs, needed).select("text").mapInArrow(_whole_sets(width), "node long, shingles binary")
+            again.join(needed, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/compared/{turn}")
             compared = spark.read.parquet(f"{folder}/compared/{turn}")
             verified = (
                 found.join(compared.toDF("a", "first"), "a")
@@ -219,9 +235,62 @@ def _link_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
                 .mapInArrow(_verify(percent), "a long, b long")
             )
             roots = smallest_reachable(roots.toDF("a", "b").union(verified), f"{folder}/roots/{turn}")
+        # Only tokens whose sets aren't all connected yet, and not all compared, go on.
+        root = F.coalesce("found", "node").alias("root")
+        linked = roots.withColumnRenamed("root", "found")
+        if turn:
+            rooted = rooted.join(linked, "node", "left").select("token", "size", "node", "place", root, "sketch")
+        else:
+            rooted = nodes.join(linked, "node", "left").select("size", "node", root, "sketch", pair).select(*posting)
+        same = Window.partitionBy("token")
+        rooted = rooted.select("*", F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high"), F.count("*").over(same).alias("n"))
+        rooted.where((F.col("low") != F.col("high")) & (F.col("n") > far)).drop("low", "high", "n").write.parquet(f"{folder}/open/{turn}")
+        rooted = spark.read.parquet(f"{folder}/open/{turn}")
+        if rooted.isEmpty():
+            return roots
         near, turn = far, turn + 1
 
 
+def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ids aren't in ``wanted``, told by a bit map of fixed size, so no text is shuffled."""
+    spread = F.xxhash64("doc_id")
+    slot, bit = F.pmod(spread, F.lit(_MARKS)).alias("slot"), F.shiftrightunsigned(spread, 58).cast("int").alias("bit")
+    marks = wanted.select(slot, bit).groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return docs.select("*", slot, bit).join(F.broadcast(marks), "slot").where(F.expr("getbit(marks, bit) = 1")).select(*docs.columns)
+
+
+def _whole_sets(width: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to in text_slices(batch.column(0)):
+                sets = _Sets(batch.column(0).slice(at, to - at), width)
+                short = (sets.tokens >> np.uint64(64 - 8 * _SHORT)).view(np.uint8).reshape(-1, 8)[:, :_SHORT]
+                parts = [np.ascontiguousarray(short[a:b].T).tobytes() for a, b in zip(sets.bounds, sets.bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(sets.keys()), pa.array(parts, pa.binary())], ["node", "shingles"])
+
+    return describe
+
+
+def _alike(percent: int):
+    """Drop pairs of large sets whose longer sketches differ too much."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for a, b, first, second in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                most = a + b - 2 * -(-percent * (a + b) // (100 + percent))
+                kept.append(first is None or second is None or _difference(first, second) <= most)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return compare
+
+
+def _difference(first: bytes, second: bytes) -> int:
+    """In how many slots two outlines differ; the longer one is folded to the other's length."""
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (first, second)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _pairs(near: int, far: int, percent: int):
     """Pairs of sets that stand ``near`` up to ``far`` places apart among those with one token."""
 

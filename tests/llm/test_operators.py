@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import find_contamination
-from draftlens.llm.near_duplicates import join_near_duplicates
+from draftlens.llm.near_duplicates import _alike, _outline, join_near_duplicates
 from draftlens.llm.passages import remove_repeats
 from draftlens.llm.warc import read_warc, write_warc
 
@@ -39,6 +41,19 @@ def test_near_duplicates(docs):
     assert join_near_duplicates(docs.limit(0), _folder()).count() == 0
 
 
+def test_unrelated_large_texts_are_not_compared_whole():
+    spread = np.random.default_rng(7).integers(0, 1 << 63, 8000).astype(np.uint64)
+    sets = {0: spread[:2100], 1: spread[150:2200], 2: spread[3000:5080], 3: spread[5100:5500]}
+    pairs = [(0, 1), (0, 2), (1, 2), (0, 3)]
+    sizes = [[len(sets[pair[i]]) for pair in pairs] for i in (0, 1)]
+    outlines = [pa.array([_outline(sets[pair[i]]) for pair in pairs], pa.binary()) for i in (0, 1)]
+    columns = [pa.array([a for a, _ in pairs]), pa.array([b for _, b in pairs]), *map(pa.array, sizes), *outlines]
+    batch = pa.RecordBatch.from_arrays(columns, ["a", "b", "size_a", "size_b", "outline_a", "outline_b"])
+    kept = [tuple(row.values()) for found in _alike(85)(iter([batch])) for row in found.to_pylist()]
+    # A set without an outline is small enough for the short sketch, so its pairs go on.
+    assert kept == [(0, 1), (0, 3)]
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: [tuple(x) for x in r.removed] for r in remove_repeats(docs).collect()}
     assert found == {1: [(0, 60)], 2: [(0, 60)], 3: [(0, 59)], 4: [], 5: [], 6: [], 7: [], 8: [(40, 76)], 9: []}
